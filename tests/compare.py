@@ -47,11 +47,30 @@ def _plain(v):
     return v
 
 
-def _equal(a, b, tol: float) -> bool:
-    if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT:
-        return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
-    if b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT:
+def _sort_text(v) -> str:
+    if _missing(v):
+        return ""
+    if isinstance(v, float) and v == int(v):
+        return str(int(v))
+    if isinstance(v, float):
+        return repr(round(v, 6))
+    return str(v)
+
+
+def _missing(v) -> bool:
+    if isinstance(v, (tuple, list)):
+        return False
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
         return False
+
+
+def _equal(a, b, tol: float) -> bool:
+    if _missing(a) or _missing(b):
+        return _missing(a) and _missing(b)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_equal(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
         return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
     if hasattr(a, "date") and hasattr(b, "date") and not isinstance(a, type(b)):
@@ -67,7 +86,7 @@ def assert_same(spark_df, data_dir: str, sql: str, keys=None, tol: float = 1e-9)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     cols = list(keys) if keys else list(got.columns)
     def sort(df):
-        key = df[cols].astype(str)
+        key = df[cols].apply(lambda col: col.map(_sort_text))
         order = key.apply(lambda r: "\x00".join(r), axis=1).argsort(kind="stable")
         return df.iloc[order.values].reset_index(drop=True)
     g, w = sort(got), sort(want)
