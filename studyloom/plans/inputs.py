@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity, quality
+from ..operators import activity, planning, priorities, quality, scans
 from ..sources.tables import read_table
 
 
@@ -43,3 +43,49 @@ def learner_inputs(spark: SparkSession, data_dir: str) -> LearnerInputs:
         items=read_table(spark, data_dir, "academic_items"),
         subjects=read_table(spark, data_dir, "study_subjects"),
     )
+
+
+@dataclass
+class PlanningInputs:
+    """Per-learner inputs of the rankings and the planner at one reference day."""
+    learner: LearnerInputs
+    progress_raw: DataFrame
+    as_of: object
+    item_limit: int = 8
+
+    @property
+    def rollup(self) -> DataFrame:
+        return self.learner.rollup
+
+    @property
+    def upcoming(self) -> DataFrame:
+        return activity.upcoming_items(self.learner.valid_items, self.as_of, self.item_limit)
+
+    @property
+    def subject_totals(self) -> DataFrame:
+        return activity.subject_totals(self.rollup)
+
+    @property
+    def week(self) -> DataFrame:
+        return activity.weekly_subject_totals(self.rollup, self.as_of)
+
+    @property
+    def last(self) -> DataFrame:
+        return activity.last_studied(self.rollup, self.as_of)
+
+    @property
+    def subjects(self) -> DataFrame:
+        return priorities.deduplicated_subjects(self.learner.valid_subjects)
+
+    @property
+    def progress(self) -> DataFrame:
+        return scans.scan_chapter_progress(self.progress_raw)
+
+    @property
+    def chapter_state(self) -> DataFrame:
+        return planning.chapter_state(self.upcoming, self.subject_totals, self.progress)
+
+
+def planning_inputs(spark: SparkSession, data_dir: str, as_of, item_limit: int = 8) -> PlanningInputs:
+    return PlanningInputs(learner_inputs(spark, data_dir),
+                          read_table(spark, data_dir, "study_chapter_progress"), as_of, item_limit)
