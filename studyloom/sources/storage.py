@@ -12,6 +12,7 @@ never overwritten in place.
 
 from __future__ import annotations
 
+import datetime as _dt
 import tempfile
 import uuid
 
@@ -64,3 +65,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _list_dirs(spark: SparkSession, root: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def version_path(root: str) -> str:
+    """A new version folder below ``root``; version names sort by creation time."""
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest complete version below ``root`` (one holding ``marker``), if any."""
+    done = [p for p in _list_dirs(spark, root) if path_exists(spark, f"{p}/{marker}")]
+    return done[-1] if done else None
