@@ -133,6 +133,7 @@ def clean_chapter_progress(progress: DataFrame) -> DataFrame:
         status.alias("progress_status"),
         (status == "complete").alias("is_finished"),
         "past_study_minutes", "estimated_total_minutes", "difficulty", "updated_at",
+        "created_at",
     )
     conf = F.col("confidence_level")
     reason = first_failure([
