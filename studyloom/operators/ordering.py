@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.storage import work_dir
+
 
 def running_totals(df: DataFrame, order: list[Column], values: list[str],
                    partitions: int | None = None) -> DataFrame:
@@ -22,6 +24,7 @@ def running_totals(df: DataFrame, order: list[Column], values: list[str],
     before its offsets are computed.
     """
     spark = df.sparkSession
+    work_dir(spark)
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     staged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id()))

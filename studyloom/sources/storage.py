@@ -27,6 +27,8 @@ def work_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if value:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(value)
         return value.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
