@@ -169,6 +169,11 @@ def _engagement() -> list[Column]:
     ]
 
 
+def click_features_from_daily(daily: DataFrame, cutoff: int = 60) -> DataFrame:
+    """Window sums and daily engagement from per-(enrolment, day) click totals."""
+    return daily.groupBy(*ENROLMENT_KEYS).agg(*_window_sums(cutoff), *_engagement())
+
+
 def click_windows(student_vle: DataFrame, cutoff: int = 60) -> DataFrame:
     daily = _daily(student_vle.where(F.col("date") <= cutoff), None)
     return daily.groupBy(*ENROLMENT_KEYS).agg(*_window_sums(cutoff))

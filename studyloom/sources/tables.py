@@ -48,9 +48,20 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if _is_file(spark, path):
+        # The stream source lists folders; a one-file table is read through a
+        # pattern that matches exactly that file.
+        path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.isFile(hpath)
+
+
 def required_present(name: str):
     """Predicate: every never-null column of the table is present."""
     cond = F.lit(True)
