@@ -185,8 +185,11 @@ def upsert_risk_profiles(spark: SparkSession, data_dir: str, cutoffs=(30, 60)) -
 
 
 def stored_profiles(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    return built_profiles(spark, data_dir, cutoff).where(F.col("reject_reason").isNull()) \
+    """The valid profiles, written once and read back, so later steps start from a
+    short plan instead of re-deriving every feature."""
+    valid = built_profiles(spark, data_dir, cutoff).where(F.col("reject_reason").isNull()) \
         .drop("reject_reason")
+    return write_snapshot(valid, new_path(spark, "staging", PROFILE_TABLE))
 
 
 def _profile_feature_order(frame_numeric: list[str]) -> list[str]:
@@ -200,16 +203,21 @@ def profile_features(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_C
     return prof.profile_features(stored_profiles(spark, data_dir, cutoff), order)
 
 
-def score_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    model = load_bundle(spark, current_bundle(spark, data_dir, cutoff))[0]
-    rows = profile_features(spark, data_dir, cutoff)
+def _score_profiles(spark: SparkSession, data_dir: str, profiles: DataFrame,
+                    cutoff: int) -> DataFrame:
+    model, _, _, meta = load_bundle(spark, current_bundle(spark, data_dir, cutoff))
+    rows = prof.profile_features(profiles, _profile_feature_order(meta["numeric_features"]))
     p = risk.predict_probability(model, rows, ENROLMENT_KEYS)
     score, label = risk.risk_band(F.col("probability"))
     return p.select(*ENROLMENT_KEYS, "probability", score.alias("risk_score"),
                     label.alias("risk_label"))
 
 
+def score_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    return _score_profiles(spark, data_dir, stored_profiles(spark, data_dir, cutoff), cutoff)
+
+
 def risk_report(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    scored = score_risk(spark, data_dir, cutoff)
-    joined = scored.join(stored_profiles(spark, data_dir, cutoff), ENROLMENT_KEYS)
-    return prof.risk_report(joined, model_available=True)
+    profiles = stored_profiles(spark, data_dir, cutoff)
+    scored = _score_profiles(spark, data_dir, profiles, cutoff)
+    return prof.risk_report(scored.join(profiles, ENROLMENT_KEYS), model_available=True)
