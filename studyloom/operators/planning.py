@@ -98,78 +98,82 @@ def chapter_state(upcoming: DataFrame, subject_minutes: DataFrame,
 
 
 # ---------------------------------------------------------------------------
-# Scores, methods and block lengths as functions of a chapter (struct or row)
-
-def _field(ch, name: str) -> Column:
-    return ch[name] if isinstance(ch, Column) else F.col(name)
-
-
-def _status_known(status: Column) -> Column:
-    return F.when(status.isin(*CHAPTER_STATUSES), status).otherwise(F.lit("not_started"))
-
-
-def planning_score(ch, day: Column) -> Column:
-    """Seven-term planning score of a chapter on ``day`` (unrounded double).
-
-    Terms are added in a fixed order so the double result is reproducible.
-    """
-    d = F.datediff(_field(ch, "due_date"), day)
-    status = _status_known(_field(ch, "progress_status"))
-    finished = _field(ch, "is_finished") | (status == "complete")
-    est, past = _field(ch, "estimated_total_minutes"), _field(ch, "past_study_minutes")
-    urgency = F.when(d <= 0, F.lit(60)).otherwise(F.greatest(F.lit(0), 52 - d * 6))
-    confidence = (6 - clamp(_field(ch, "confidence_level"), 1, 5)) * 12
-    importance = clamp(_field(ch, "importance_level"), 1, 5) * 10
-    unfinished = F.when(finished, F.lit(-35)).otherwise(F.lit(30))
-    status_term = lookup(status, {"not_started": 24, "studying": 12, "weak": 32,
-                                  "complete": -30}, 24)
-    coverage = F.greatest(est - past, F.lit(0)) / F.greatest(est, F.lit(1)) * 35
-    difficulty = clamp(_field(ch, "difficulty"), 1, 5) * 6
-    return (urgency + confidence + importance + unfinished + status_term).cast("double") \
-        + coverage + difficulty
-
-
-def study_method(ch) -> Column:
-    conf = clamp(_field(ch, "confidence_level"), 1, 5)
-    imp = clamp(_field(ch, "importance_level"), 1, 5)
-    status = _status_known(_field(ch, "progress_status"))
-    finished = _field(ch, "is_finished")
-    return (F.when(status == "complete", F.lit("spaced review"))
-            .when((status == "weak") & (imp >= 4), F.lit("active recall + quiz"))
-            .when(status == "weak", F.lit("active recall + explanation"))
-            .when((imp >= 4) & (conf <= 2), F.lit("active recall + quiz"))
-            .when((status == "not_started") | ~finished, F.lit("learning + summary"))
-            .when(conf <= 2, F.lit("active recall + explanation"))
-            .when(conf == 3, F.lit("practice questions"))
-            .otherwise(F.lit("spaced review")))
-
-
-def is_heavy(ch) -> Column:
-    return (_field(ch, "difficulty") >= 4) | (_field(ch, "confidence_level") <= 2)
-
-
-def block_minutes(ch, budget: Column) -> Column:
-    """Length of a block for the chapter with ``budget`` minutes left that day."""
-    left = F.greatest(_field(ch, "estimated_total_minutes") - _field(ch, "past_study_minutes"),
-                      F.lit(MIN_BLOCK_MINUTES))
-    r = F.least(left, budget)
-    return (F.when(budget < 30, F.least(budget, F.lit(25)))
-            .when(is_heavy(ch), clamp(r, 25, 45))
-            .when((_field(ch, "confidence_level") >= 4) | _field(ch, "is_finished"), clamp(r, 15, 25))
-            .otherwise(clamp(r, 25, 35))).cast("int")
+# Scores, methods and block lengths, as SQL text over a chapter.
+#
+# ``p`` is the prefix of the chapter's fields: "" for the columns of a row,
+# "c." for a struct bound to the lambda variable ``c``. The same text serves
+# row-level jobs (chapter_scores, chapter_methods) and the planner fold, which
+# is parsed once by Spark instead of being assembled call by call.
+
+def _clamp(x: str, lo: int, hi: int) -> str:
+    return f"least(greatest({x}, {lo}), {hi})"
+
+
+def _status_sql(p: str) -> str:
+    known = ", ".join(f"'{s}'" for s in CHAPTER_STATUSES)
+    return (f"(CASE WHEN {p}progress_status IN ({known}) THEN {p}progress_status "
+            f"ELSE 'not_started' END)")
+
+
+def score_sql(p: str, day: str) -> str:
+    """Seven-term planning score (unrounded double); terms added in a fixed order."""
+    d = f"datediff({p}due_date, {day})"
+    st = _status_sql(p)
+    ints = " + ".join([
+        f"(CASE WHEN {d} <= 0 THEN 60 ELSE greatest(0, 52 - {d} * 6) END)",
+        f"(6 - {_clamp(p + 'confidence_level', 1, 5)}) * 12",
+        f"{_clamp(p + 'importance_level', 1, 5)} * 10",
+        f"(CASE WHEN {p}is_finished OR {st} = 'complete' THEN -35 ELSE 30 END)",
+        f"(CASE {st} WHEN 'studying' THEN 12 WHEN 'weak' THEN 32 WHEN 'complete' THEN -30 "
+        f"ELSE 24 END)",
+    ])
+    coverage = (f"greatest({p}estimated_total_minutes - {p}past_study_minutes, 0) "
+                f"/ greatest({p}estimated_total_minutes, 1) * 35")
+    return (f"(CAST({ints} AS DOUBLE) + {coverage} "
+            f"+ {_clamp(p + 'difficulty', 1, 5)} * 6)")
+
+
+def method_sql(p: str) -> str:
+    conf = _clamp(p + "confidence_level", 1, 5)
+    imp = _clamp(p + "importance_level", 1, 5)
+    st = _status_sql(p)
+    return (f"(CASE WHEN {st} = 'complete' THEN 'spaced review' "
+            f"WHEN {st} = 'weak' AND {imp} >= 4 THEN 'active recall + quiz' "
+            f"WHEN {st} = 'weak' THEN 'active recall + explanation' "
+            f"WHEN {imp} >= 4 AND {conf} <= 2 THEN 'active recall + quiz' "
+            f"WHEN {st} = 'not_started' OR NOT {p}is_finished THEN 'learning + summary' "
+            f"WHEN {conf} <= 2 THEN 'active recall + explanation' "
+            f"WHEN {conf} = 3 THEN 'practice questions' ELSE 'spaced review' END)")
+
+
+def heavy_sql(p: str) -> str:
+    return f"({p}difficulty >= 4 OR {p}confidence_level <= 2)"
+
+
+def block_sql(p: str, budget: str) -> str:
+    """Block length for the chapter with ``budget`` minutes left that day."""
+    r = (f"least(greatest({p}estimated_total_minutes - {p}past_study_minutes, "
+         f"{MIN_BLOCK_MINUTES}), {budget})")
+    return (f"CAST(CASE WHEN {budget} < 30 THEN least({budget}, 25) "
+            f"WHEN {heavy_sql(p)} THEN {_clamp(r, 25, 45)} "
+            f"WHEN {p}confidence_level >= 4 OR {p}is_finished THEN {_clamp(r, 15, 25)} "
+            f"ELSE {_clamp(r, 25, 35)} END AS INT)")
+
+
+def planning_score(day) -> Column:
+    return F.expr(score_sql("", day))
 
 
 def chapter_scores(state: DataFrame, plan_day) -> DataFrame:
-    day = date_lit(plan_day)
-    return state.select("user_id", "chapter_id", day.alias("plan_day"),
-                        planning_score(None, day).alias("score"))
+    day = f"DATE '{as_date(plan_day).isoformat()}'"
+    return state.select("user_id", "chapter_id", F.expr(day).alias("plan_day"),
+                        F.expr(score_sql("", day)).alias("score"))
 
 
 def chapter_methods(state: DataFrame, budget: int = 120) -> DataFrame:
-    b = F.lit(int(budget))
-    return state.select("user_id", "chapter_id", study_method(None).alias("method"),
-                        is_heavy(None).alias("is_heavy"),
-                        block_minutes(None, b).alias("block_minutes"))
+    return state.select("user_id", "chapter_id", F.expr(method_sql("")).alias("method"),
+                        F.expr(heavy_sql("")).alias("is_heavy"),
+                        F.expr(block_sql("", str(int(budget)))).alias("block_minutes"))
 
 
 # ---------------------------------------------------------------------------
@@ -184,74 +188,65 @@ _ROW = ("struct<day:date,seq:int,kind:string,chapter_id:string,minutes:int,"
 _PLACED = "struct<i:int,minutes:int>"
 
 
-def _let(value: Column, body) -> Column:
-    """Bind ``value`` once and use it in ``body`` (a one-element transform)."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def _plan_day(chapters: Column, day: Column, budget: int) -> Column:
-    """Blocks, breaks and placed minutes of one day: an inner fold over the ranking."""
-    scored = F.transform(chapters, lambda c, i: F.struct(
-        planning_score(c, day).alias("s"), i.alias("i"), c.alias("c")))
-    ranked = F.array_sort(scored, lambda a, b: (
-        F.when(a["s"] > b["s"], -1).when(a["s"] < b["s"], 1)
-        .when(a["i"] < b["i"], -1).when(a["i"] > b["i"], 1).otherwise(0)))
-    init = F.struct(F.lit(int(budget)).alias("budget"), F.lit(0).alias("heavy"),
-                    F.array().cast(f"array<{_ROW}>").alias("rows"),
-                    F.array().cast(f"array<{_PLACED}>").alias("placed"))
-
-    def step(st, r):
-        c = r["c"]
-        skip = ((st["budget"] < MIN_BLOCK_MINUTES)
-                | (c["is_finished"] & (r["s"] < FINISHED_MIN_SCORE))
-                | (is_heavy(c) & (st["heavy"] >= MAX_HEAVY_BLOCKS)))
-
-        def place(length):
-            left = st["budget"] - length
-            with_break = left >= BREAK_AFTER_MINUTES_LEFT
-            seq = F.size(st["rows"]) + 1
-            block = F.struct(day.alias("day"), seq.cast("int").alias("seq"),
-                             F.lit("block").alias("kind"), c["chapter_id"].alias("chapter_id"),
-                             length.alias("minutes"), study_method(c).alias("method"),
-                             F.bround(r["s"], 2).alias("score"),
-                             _status_known(c["progress_status"]).alias("progress_status"))
-            pause = F.struct(day.alias("day"), (seq + 1).cast("int").alias("seq"),
-                             F.lit("break").alias("kind"),
-                             F.lit(None).cast("string").alias("chapter_id"),
-                             F.lit(BREAK_MINUTES).alias("minutes"),
-                             F.lit(None).cast("string").alias("method"),
-                             F.lit(None).cast("double").alias("score"),
-                             F.lit(None).cast("string").alias("progress_status"))
-            rows = F.when(with_break, F.concat(st["rows"], F.array(block, pause))) \
-                .otherwise(F.concat(st["rows"], F.array(block)))
-            return F.struct(
-                (left - F.when(with_break, BREAK_MINUTES).otherwise(0)).alias("budget"),
-                (st["heavy"] + F.when(is_heavy(c), 1).otherwise(0)).alias("heavy"),
-                rows.alias("rows"),
-                F.concat(st["placed"], F.array(F.struct(r["i"].alias("i"),
-                                                        length.alias("minutes")))).alias("placed"))
-        return F.when(skip, st).otherwise(_let(block_minutes(c, st["budget"]), place))
-
-    return F.aggregate(ranked, init, step)
-
-
-def _advance(chapters: Column, placed: Column) -> Column:
+def _day_plan_sql(chapters: str, day: str, budget: int) -> str:
+    """One day's blocks, breaks and placed minutes: rank, then an inner fold."""
+    ranked = (f"array_sort(transform({chapters}, (c, i) -> named_struct("
+              f"'s', {score_sql('c.', day)}, 'i', i, 'c', c)), "
+              f"(l, r) -> CASE WHEN l.s > r.s THEN -1 WHEN l.s < r.s THEN 1 "
+              f"WHEN l.i < r.i THEN -1 WHEN l.i > r.i THEN 1 ELSE 0 END)")
+    init = (f"named_struct('budget', {int(budget)}, 'heavy', 0, "
+            f"'rows', CAST(array() AS array<{_ROW}>), 'placed', CAST(array() AS array<{_PLACED}>))")
+    left = "st.budget - len"
+    with_break = f"({left} >= {BREAK_AFTER_MINUTES_LEFT})"
+    block = (f"named_struct('day', {day}, 'seq', size(st.rows) + 1, 'kind', 'block', "
+             f"'chapter_id', x.c.chapter_id, 'minutes', len, 'method', {method_sql('x.c.')}, "
+             f"'score', bround(x.s, 2), 'progress_status', {_status_sql('x.c.')})")
+    pause = (f"named_struct('day', {day}, 'seq', size(st.rows) + 2, 'kind', 'break', "
+             f"'chapter_id', CAST(NULL AS STRING), 'minutes', {BREAK_MINUTES}, "
+             f"'method', CAST(NULL AS STRING), 'score', CAST(NULL AS DOUBLE), "
+             f"'progress_status', CAST(NULL AS STRING))")
+    placed = (f"named_struct("
+              f"'budget', {left} - CASE WHEN {with_break} THEN {BREAK_MINUTES} ELSE 0 END, "
+              f"'heavy', st.heavy + CASE WHEN {heavy_sql('x.c.')} THEN 1 ELSE 0 END, "
+              f"'rows', concat(st.rows, CASE WHEN {with_break} THEN array({block}, {pause}) "
+              f"ELSE array({block}) END), "
+              f"'placed', concat(st.placed, array(named_struct('i', x.i, 'minutes', len))))")
+    skip = (f"st.budget < {MIN_BLOCK_MINUTES} "
+            f"OR (x.c.is_finished AND x.s < {FINISHED_MIN_SCORE}) "
+            f"OR ({heavy_sql('x.c.')} AND st.heavy >= {MAX_HEAVY_BLOCKS})")
+    step = (f"(st, x) -> CASE WHEN {skip} THEN st "
+            f"ELSE transform(array({block_sql('x.c.', 'st.budget')}), len -> {placed})[0] END")
+    return f"aggregate({ranked}, {init}, {step})"
+
+
+def _advance_sql(chapters: str, placed: str) -> str:
     """Carry a day's placed minutes into the chapters' state."""
-    def update(c, i):
-        def apply(m):
-            past = c["past_study_minutes"] + m
-            done = past >= c["estimated_total_minutes"]
-            status = (F.when(done, F.lit("complete"))
-                      .when(c["progress_status"] == "not_started", F.lit("studying"))
-                      .otherwise(c["progress_status"]))
-            return F.when(m == 0, c).otherwise(
-                c.withField("past_study_minutes", past)
-                 .withField("is_finished", c["is_finished"] | done)
-                 .withField("progress_status", status))
-        minutes = F.aggregate(placed, F.lit(0),
-                              lambda acc, p: acc + F.when(p["i"] == i, p["minutes"]).otherwise(0))
-        return _let(minutes, apply)
-    return F.transform(chapters, update)
+    minutes = f"aggregate({placed}, 0, (m, q) -> m + CASE WHEN q.i = j THEN q.minutes ELSE 0 END)"
+    past = "c2.past_study_minutes + mm"
+    done = f"({past} >= c2.estimated_total_minutes)"
+    fields = []
+    for f in _CHAPTER_FIELDS:
+        if f == "past_study_minutes":
+            fields.append(f"'{f}', {past}")
+        elif f == "is_finished":
+            fields.append(f"'{f}', c2.is_finished OR {done}")
+        elif f == "progress_status":
+            fields.append(f"'{f}', CASE WHEN {done} THEN 'complete' "
+                          f"WHEN c2.progress_status = 'not_started' THEN 'studying' "
+                          f"ELSE c2.progress_status END")
+        else:
+            fields.append(f"'{f}', c2.{f}")
+    updated = f"named_struct({', '.join(fields)})"
+    return (f"transform({chapters}, (c2, j) -> transform(array({minutes}), "
+            f"mm -> CASE WHEN mm = 0 THEN c2 ELSE {updated} END)[0])")
+
+
+def _plan_sql(days: str, budget: int) -> str:
+    init = f"named_struct('chapters', chapters, 'out', CAST(array() AS array<{_ROW}>))"
+    day_plan = _day_plan_sql("acc.chapters", "dd", budget)
+    after = (f"named_struct('chapters', {_advance_sql('acc.chapters', 'pl.placed')}, "
+             f"'out', concat(acc.out, pl.rows))")
+    return f"aggregate({days}, {init}, (acc, dd) -> transform(array({day_plan}), pl -> {after})[0]).out"
 
 
 def study_plan(state: DataFrame, start, end=None, budget: int = 120,
@@ -261,26 +256,16 @@ def study_plan(state: DataFrame, start, end=None, budget: int = 120,
     ``end`` is a date for every learner, or ``end_col`` names a per-learner end
     date column of ``state``. A learner whose end is before the start gets no rows.
     """
-    start_day = as_date(start)
-    chapters = F.array_sort(F.collect_list(F.struct(
-        *[F.col(c) for c in _CHAPTER_FIELDS])))
+    start_sql = f"DATE '{as_date(start).isoformat()}'"
+    chapters = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in _CHAPTER_FIELDS])))
     aggs = [chapters.alias("chapters")]
     if end_col:
         aggs.append(F.max(end_col).alias("_end"))
     per_user = state.groupBy("user_id").agg(*aggs)
-    end_expr = F.col("_end") if end_col else date_lit(end)
-    days = F.when(end_expr >= F.lit(start_day), F.sequence(F.lit(start_day), end_expr)) \
-        .otherwise(F.array().cast("array<date>"))
-    init = F.struct(F.col("chapters").alias("chapters"),
-                    F.array().cast(f"array<{_ROW}>").alias("out"))
-
-    def day_step(acc, day):
-        def after(plan):
-            return F.struct(_advance(acc["chapters"], plan["placed"]).alias("chapters"),
-                            F.concat(acc["out"], plan["rows"]).alias("out"))
-        return _let(_plan_day(acc["chapters"], day, budget), after)
-
-    plan = per_user.select("user_id", F.aggregate(days, init, day_step)["out"].alias("rows"))
+    end_sql = "_end" if end_col else f"DATE '{as_date(end).isoformat()}'"
+    days = (f"CASE WHEN {end_sql} >= {start_sql} THEN sequence({start_sql}, {end_sql}) "
+            f"ELSE CAST(array() AS array<date>) END")
+    plan = per_user.select("user_id", F.expr(_plan_sql(days, budget)).alias("rows"))
     return plan.select("user_id", F.inline("rows"))
 
 

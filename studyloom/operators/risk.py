@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scoring import bound
 from .features import CATEGORICAL_FEATURES
+from ..sources.storage import work_dir
 from .ordering import running_totals
 
 LABEL = "at_risk"
@@ -132,9 +133,13 @@ def risk_pipeline(numeric_stats: DataFrame, cat_stats: DataFrame, numeric: list[
                             outputCols=[f"_vec_{c}" for c in categorical], dropLast=True)
     assembler = VectorAssembler(inputCols=[f"_num_{c}" for c in numeric]
                                 + [f"_vec_{c}" for c in categorical], outputCol="features")
+    # Node ids are cached (and checkpointed every 10 rounds) so deep trees do not
+    # re-walk every row from the root each round; 1 GiB per round lets more
+    # nodes be split per pass over the data.
     forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", weightCol="_weight",
                                     numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf,
-                                    featureSubsetStrategy="sqrt", seed=seed)
+                                    featureSubsetStrategy="sqrt", seed=seed, cacheNodeIds=True,
+                                    checkpointInterval=10, maxMemoryInMB=1024)
     return Pipeline(stages=[prep, indexer, encoder, assembler, forest])
 
 
@@ -144,8 +149,13 @@ def fit_risk_model(train: DataFrame, numeric: list[str], categorical=CATEGORICAL
     num_stats = numeric_statistics(train, numeric)
     cat_stats = categorical_statistics(train, list(categorical))
     w0, w1 = class_weights(train)
-    weighted = train.withColumn("_weight", F.when(F.col(LABEL) == 1, F.lit(w1))
-                                .otherwise(F.lit(w0)))
+    # Tree training parallelises over input partitions: spread the rows over
+    # the cluster's cores (a small feature table may arrive as one partition).
+    spark = train.sparkSession
+    work_dir(spark)
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    weighted = (train.repartition(parts, "id_student")
+                .withColumn("_weight", F.when(F.col(LABEL) == 1, F.lit(w1)).otherwise(F.lit(w0))))
     pipeline = risk_pipeline(num_stats, cat_stats, numeric, list(categorical), trees, depth,
                              min_leaf, seed)
     return pipeline.fit(weighted), num_stats, cat_stats

@@ -12,14 +12,26 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ordering import keyed_running_totals
 from .quality import normalise_status
 from ..functions.text import utrim
 
 
 def _positioned(df: DataFrame, name: str, order, limit):
-    w = Window.partitionBy("user_id").orderBy(*order)
-    out = df.withColumn(name, F.row_number().over(w).cast("int"))
-    return out.where(F.col(name) <= limit) if limit is not None else out
+    """Number each learner's rows in ``order``.
+
+    With a limit this is a per-learner top-k (Spark limits each learner's rows
+    map-side before the shuffle). Without one, every row is numbered with
+    keyed running counts, which split a learner owning a large share of the
+    rows over several tasks.
+    """
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    if limit is not None:
+        w = Window.partitionBy("user_id").orderBy(*order)
+        return (df.withColumn(name, F.row_number().over(w).cast("int"))
+                .where(F.col(name) <= limit))
+    counted = keyed_running_totals(df.withColumn("_one", F.lit(1)), ["user_id"], order, ["_one"])
+    return counted.withColumn(name, F.col("cum__one").cast("int")).drop("_one", "cum__one")
 
 
 def scan_sessions(sessions: DataFrame, limit: int | None = None) -> DataFrame:
