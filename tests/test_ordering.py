@@ -31,3 +31,19 @@ def test_running_totals_descending(spark):
         acc += v
         want[p] = acc
     assert got == want
+
+
+def test_keyed_running_maxima(spark):
+    rng = random.Random(5)
+    rows = [(0 if rng.random() < 0.4 else rng.randint(1, 30), i,
+             None if rng.random() < 0.3 else rng.randint(1, 1000)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k long, t long, m long")
+    got = {(r.k, r.t): r.max_m for r in
+           keyed_running_totals(df, ["k"], [F.col("t")], [], partitions=9,
+                                maxima=["m"]).collect()}
+    want, run = {}, {}
+    for k, t, m in sorted(rows):
+        if m is not None:
+            run[k] = max(run.get(k, m), m)
+        want[(k, t)] = run.get(k)
+    assert got == want
