@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_lit
-from .ordering import keyed_running_totals
 from ..functions.scoring import (
     ACTION_WEIGHTS,
     PRIORITY_WEIGHTS,
@@ -31,9 +30,10 @@ def deduplicated_subjects(valid_subjects: DataFrame) -> DataFrame:
     latest = Window.partitionBy("user_id", "name").orderBy(F.col("created_at").desc(),
                                                           F.col("id").desc())
     kept = valid_subjects.withColumn("_k", F.row_number().over(latest)).where("_k = 1").drop("_k")
-    counted = keyed_running_totals(kept.withColumn("_one", F.lit(1)), ["user_id"],
-                                   [F.col("created_at"), F.col("id")], ["_one"])
-    return counted.withColumn("subject_pos", F.col("cum__one").cast("int")).drop("_one", "cum__one")
+    # A learner keeps one row per distinct subject name, so this window holds a
+    # learner's subject list, not their activity.
+    pos = Window.partitionBy("user_id").orderBy("created_at", "id")
+    return kept.withColumn("subject_pos", F.row_number().over(pos).cast("int"))
 
 
 def _item_inputs(upcoming: DataFrame, subject_totals: DataFrame) -> DataFrame:

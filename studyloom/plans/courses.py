@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_CUTOFF
 from ..operators import features as feat
 from ..sources.schemas import COURSE_TABLES, SCHEMAS
-from ..sources.storage import new_path, write_snapshot
-from ..sources.tables import read_tables, required_present
+from ..sources.storage import latest_version, stable_path, version_path, write_snapshot
+from ..sources.tables import fingerprint, read_tables, required_present
 
 
 def course_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -100,22 +100,38 @@ def build_training_frame(spark: SparkSession, data_dir: str,
     return feat.training_frame(labels, facts, t["assessments"], clicks, types, cutoff)
 
 
+def _frame_root(spark: SparkSession, data_dir: str, cutoff: int) -> str:
+    key = fingerprint(spark, data_dir, COURSE_TABLES, f"cutoff={int(cutoff)}")
+    return stable_path(spark, "features", "risk_training_frame", f"cutoff={int(cutoff)}", key)
+
+
 def risk_training_frame(spark: SparkSession, data_dir: str,
                         cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the feature table and store it as a snapshot recording its cutoff."""
+    """Build the feature table and store it as a new version recording its cutoff.
+
+    Versions live under a key of the cutoff and the input files, so readers
+    (``feature_table``) only ever reuse a table built from the same inputs.
+    """
     frame = build_training_frame(spark, data_dir, cutoff)
-    path = new_path(spark, "features", "risk_training_frame", f"cutoff={int(cutoff)}")
-    return write_snapshot(frame, path)
+    return write_snapshot(frame, version_path(_frame_root(spark, data_dir, cutoff)))
+
+
+def feature_table(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """The stored feature table for these inputs and cutoff, building it if there is none."""
+    latest = latest_version(spark, _frame_root(spark, data_dir, cutoff))
+    if latest:
+        return spark.read.parquet(latest)
+    return risk_training_frame(spark, data_dir, cutoff)
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str,
-                           cutoff: int = DEFAULT_CUTOFF, accuracy: int = 10_000) -> DataFrame:
-    """Approximate medians of every numeric feature in one pass over the frame.
+                           cutoff: int = DEFAULT_CUTOFF, accuracy: int = 2_000) -> DataFrame:
+    """Approximate medians of every numeric feature in one pass over the feature table.
 
     ``percentile_approx`` keeps a bounded sketch per feature, so no value list
     is ever gathered in one task; its rank error is at most ``n / accuracy``.
     """
-    frame = build_training_frame(spark, data_dir, cutoff)
+    frame = feature_table(spark, data_dir, cutoff)
     cols = feat.numeric_features(frame)
     wide = frame.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"m{i}")
                        for i, c in enumerate(cols)],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,29 +11,29 @@ from ..operators import activity, planning, priorities, quality, scans
 from ..sources.tables import read_table
 
 
-@dataclass
+@dataclass(eq=False)
 class LearnerInputs:
     sessions: DataFrame          # raw study_sessions
     items: DataFrame             # raw academic_items
     subjects: DataFrame          # raw study_subjects
 
-    @property
+    @cached_property
     def valid_sessions(self) -> DataFrame:
         return quality.valid_sessions(self.sessions)
 
-    @property
+    @cached_property
     def valid_items(self) -> DataFrame:
         return quality.valid_items(self.items)
 
-    @property
+    @cached_property
     def valid_subjects(self) -> DataFrame:
         return quality.valid_subjects(self.subjects)
 
-    @property
+    @cached_property
     def learner_ids(self) -> DataFrame:
         return activity.learners(self.sessions, self.items, self.subjects)
 
-    @property
+    @cached_property
     def rollup(self) -> DataFrame:
         return activity.daily_subject_minutes(self.valid_sessions)
 
@@ -45,7 +46,7 @@ def learner_inputs(spark: SparkSession, data_dir: str) -> LearnerInputs:
     )
 
 
-@dataclass
+@dataclass(eq=False)
 class PlanningInputs:
     """Per-learner inputs of the rankings and the planner at one reference day."""
     learner: LearnerInputs
@@ -53,35 +54,35 @@ class PlanningInputs:
     as_of: object
     item_limit: int = 8
 
-    @property
+    @cached_property
     def rollup(self) -> DataFrame:
         return self.learner.rollup
 
-    @property
+    @cached_property
     def upcoming(self) -> DataFrame:
         return activity.upcoming_items(self.learner.valid_items, self.as_of, self.item_limit)
 
-    @property
+    @cached_property
     def subject_totals(self) -> DataFrame:
         return activity.subject_totals(self.rollup)
 
-    @property
+    @cached_property
     def week(self) -> DataFrame:
         return activity.weekly_subject_totals(self.rollup, self.as_of)
 
-    @property
+    @cached_property
     def last(self) -> DataFrame:
         return activity.last_studied(self.rollup, self.as_of)
 
-    @property
+    @cached_property
     def subjects(self) -> DataFrame:
         return priorities.deduplicated_subjects(self.learner.valid_subjects)
 
-    @property
+    @cached_property
     def progress(self) -> DataFrame:
         return scans.scan_chapter_progress(self.progress_raw)
 
-    @property
+    @cached_property
     def chapter_state(self) -> DataFrame:
         return planning.chapter_state(self.upcoming, self.subject_totals, self.progress)
 

@@ -10,7 +10,8 @@ from ..operators import profiles as prof
 from ..operators import risk
 from ..operators.features import CATEGORICAL_FEATURES, numeric_features
 from ..sources.bundles import bundle_root, data_key, latest_bundle, load_bundle, save_bundle
-from ..sources.schemas import ENROLMENT_KEYS
+from ..sources.schemas import COURSE_TABLES, ENROLMENT_KEYS
+from ..sources.tables import fingerprint
 from ..sources.storage import (
     latest_version,
     new_path,
@@ -18,30 +19,28 @@ from ..sources.storage import (
     version_path,
     write_snapshot,
 )
-from .courses import build_training_frame
+from .courses import feature_table
 
 MODEL_NAME = "academic_risk"
 
 
-def stored_frame(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    """The feature table written once per run and read back (lineage cut before reuse)."""
-    frame = build_training_frame(spark, data_dir, cutoff)
-    return write_snapshot(frame, new_path(spark, "features", "risk_training_frame",
-                                          f"cutoff={int(cutoff)}"))
+def _inputs_key(spark: SparkSession, data_dir: str) -> str:
+    """Models are kept per set of input files, so changed inputs never reuse a model."""
+    return fingerprint(spark, data_dir, COURSE_TABLES)
 
 
 def group_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    frame = build_training_frame(spark, data_dir)
+    frame = feature_table(spark, data_dir)
     return risk.group_split(frame, seed).select(*ENROLMENT_KEYS, "split")
 
 
 def prepare_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame = build_training_frame(spark, data_dir)
+    frame = feature_table(spark, data_dir)
     return risk.numeric_statistics(frame, numeric_features(frame))
 
 
 def prepare_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    frame = build_training_frame(spark, data_dir)
+    frame = feature_table(spark, data_dir)
     return risk.categorical_statistics(frame, CATEGORICAL_FEATURES)
 
 
@@ -64,7 +63,7 @@ def _evaluate(frame: DataFrame, split: DataFrame, scored_test: DataFrame) -> dic
 def train_and_save(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
                    seed: int = 42, trees: int = 320, depth: int = 14, min_leaf: int = 8) -> str:
     """Build the features, hold out students, fit, evaluate and save a bundle; returns its path."""
-    frame = stored_frame(spark, data_dir, cutoff)
+    frame = feature_table(spark, data_dir, cutoff)
     split = risk.group_split(frame, seed)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -76,13 +75,13 @@ def train_and_save(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUT
     metadata = {"cutoff": int(cutoff), "seed": seed, "numeric_features": numeric,
                 "categorical_features": list(CATEGORICAL_FEATURES), "trees": trees,
                 "depth": depth, "min_leaf": min_leaf, **metrics}
-    return save_bundle(spark, bundle_root(spark, data_dir, MODEL_NAME, cutoff), model,
+    return save_bundle(spark, bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff), model,
                        num_stats, cat_stats, metadata)
 
 
 def current_bundle(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> str:
     """The newest saved bundle for these tables and cutoff, training one if there is none."""
-    path = latest_bundle(spark, bundle_root(spark, data_dir, MODEL_NAME, cutoff))
+    path = latest_bundle(spark, bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff))
     return path or train_and_save(spark, data_dir, cutoff)
 
 
@@ -106,7 +105,7 @@ def train_risk_model(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_C
                      seed: int = 42) -> DataFrame:
     """Held-out probabilities of the saved model (trained on the other students)."""
     model, _, _, meta = load_bundle(spark, current_bundle(spark, data_dir, cutoff))
-    frame = build_training_frame(spark, data_dir, cutoff)
+    frame = feature_table(spark, data_dir, cutoff)
     test = risk.group_split(frame, meta.get("seed", seed)).where(F.col("split") == "test")
     return risk.predict_probability(model, test, [*ENROLMENT_KEYS, "at_risk"])
 
@@ -114,7 +113,7 @@ def train_risk_model(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_C
 def risk_scoring(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Score every enrolment with the saved model, band it and write the scores."""
     model, _, _, _ = load_bundle(spark, current_bundle(spark, data_dir, cutoff))
-    frame = build_training_frame(spark, data_dir, cutoff)
+    frame = feature_table(spark, data_dir, cutoff)
     p = risk.predict_probability(model, frame, ENROLMENT_KEYS)
     score, label = risk.risk_band(F.col("probability"))
     scored = p.select(*ENROLMENT_KEYS, F.col("probability").alias("risk_probability"),
@@ -126,10 +125,10 @@ def model_bundle(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOF
     """Reload the saved bundle, save it again, reload that copy, and check every score agrees."""
     src = current_bundle(spark, data_dir, cutoff)
     model, num_stats, cat_stats, meta = load_bundle(spark, src)
-    copy = save_bundle(spark, bundle_root(spark, data_dir, MODEL_NAME, cutoff), model,
+    copy = save_bundle(spark, bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff), model,
                        num_stats, cat_stats, meta)
     reloaded = load_bundle(spark, copy)[0]
-    frame = build_training_frame(spark, data_dir, cutoff)
+    frame = feature_table(spark, data_dir, cutoff)
     a = risk.predict_probability(model, frame, ENROLMENT_KEYS).withColumnRenamed("probability", "a")
     b = risk.predict_probability(reloaded, frame, ENROLMENT_KEYS).withColumnRenamed("probability", "b")
     diff = a.join(b, ENROLMENT_KEYS, "full").agg(
@@ -150,7 +149,7 @@ PROFILE_TABLE = "academic_risk_profiles"
 
 
 def built_profiles(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    return prof.clean_risk_profiles(prof.build_profiles(build_training_frame(spark, data_dir, cutoff)))
+    return prof.clean_risk_profiles(prof.build_profiles(feature_table(spark, data_dir, cutoff)))
 
 
 def clean_risk_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +197,7 @@ def _profile_feature_order(frame_numeric: list[str]) -> list[str]:
 
 
 def profile_features(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    frame = build_training_frame(spark, data_dir, cutoff)
+    frame = feature_table(spark, data_dir, cutoff)
     order = _profile_feature_order(numeric_features(frame))
     return prof.profile_features(stored_profiles(spark, data_dir, cutoff), order)
 

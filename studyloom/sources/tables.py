@@ -73,3 +73,26 @@ def required_present(name: str):
 def read_valid(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a course table keeping only rows that satisfy its non-null promises."""
     return read_table(spark, data_dir, name).where(required_present(name))
+
+
+def fingerprint(spark: SparkSession, data_dir: str, names, *extra) -> str:
+    """A short key that changes when any of the tables' files change.
+
+    Built from each table's path, and the size and modification time of the
+    files below it (a listing, no data is read).
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [data_dir.rstrip("/"), *map(str, extra)]
+    for name in names:
+        hpath = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        entries = []
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+        parts.append(name + "=" + ",".join(sorted(entries)))
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
