@@ -99,10 +99,13 @@ def assessment_features(facts: DataFrame) -> DataFrame:
         F.avg("days_before_due").alias("assessment_days_before_due_mean"),
         F.sum("is_banked").cast("long").alias("assessment_banked_count"),
     )
+    # A weighted mean never exceeds the largest score; capping it there removes
+    # the rounding overshoot that summing non-integer weights can leave.
+    ratio = F.col("assessment_weighted_score_sum") / F.col("assessment_weight_sum")
     return agg.withColumn(
         "assessment_weighted_score_mean",
         F.when(F.col("assessment_weight_sum") == 0, F.lit(None).cast("double"))
-        .otherwise(F.col("assessment_weighted_score_sum") / F.col("assessment_weight_sum")))
+        .otherwise(F.least(ratio, F.coalesce(F.col("assessment_score_max"), ratio))))
 
 
 def assessments_due(assessments: DataFrame, cutoff: int = 60) -> DataFrame:

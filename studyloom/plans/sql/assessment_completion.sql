@@ -21,7 +21,8 @@ afeat AS (
            avg(days_before_due) AS assessment_days_before_due_mean,
            CAST(sum(is_banked) AS BIGINT) AS assessment_banked_count,
            CASE WHEN sum(weight) = 0 THEN NULL
-                ELSE coalesce(sum(weighted_score), 0.0) / sum(weight) END AS assessment_weighted_score_mean
+                ELSE least(coalesce(sum(weighted_score), 0.0) / sum(weight),
+                          coalesce(max(score), coalesce(sum(weighted_score), 0.0) / sum(weight))) END AS assessment_weighted_score_mean
     FROM facts WHERE code_module IS NOT NULL
     GROUP BY code_module, code_presentation, id_student
 ),
