@@ -32,10 +32,13 @@ LABEL = "at_risk"
 def group_split(frame: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Train or test per enrolment; every enrolment of a student on one side.
 
-    The side is a seeded hash of ``id_student``, so it depends on nothing but
-    the student and the seed -- not on partitioning or on other rows.
+    The side is a seeded hash of ``id_student`` (the first 32 bits of the md5
+    of ``"<seed>:<id_student>"``, in 10,000 buckets), so it depends on nothing
+    but the student and the seed -- not on partitioning or on other rows --
+    and any engine with md5 can reproduce it.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("id_student")), F.lit(10_000))
+    digest = F.md5(F.concat(F.lit(f"{int(seed)}:"), F.col("id_student").cast("string")))
+    bucket = F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long"), F.lit(10_000))
     return frame.withColumn(
         "split", F.when(bucket < int(round(test_share * 10_000)), F.lit("test"))
         .otherwise(F.lit("train")))
