@@ -36,7 +36,10 @@ def running_totals(df: DataFrame, order: list[Column], values: list[str],
         offsets.append((row["_pid"], *[running[v] for v in values]))
         for v in values:
             running[v] += row[v] or 0
-    offset_df = spark.createDataFrame(offsets, ["_pid", *[f"_off_{v}" for v in values]])
+    value_types = staged.select(*values).schema.fields
+    offset_df = spark.createDataFrame(
+        offsets, ", ".join(["_pid int"] + [f"`_off_{v}` {t.dataType.simpleString()}"
+                                          for v, t in zip(values, value_types)]))
     w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = staged.select("*", *[F.sum(v).over(w).alias(f"_in_{v}") for v in values])
     out = within.join(F.broadcast(offset_df), "_pid")

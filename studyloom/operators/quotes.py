@@ -77,16 +77,19 @@ def daily_quote(corpus: DataFrame, learner_ids: DataFrame, as_of, seed: int = 0)
     list stands in.
     """
     spark = corpus.sparkSession
-    ones = corpus.select("quote", "author", F.lit(1).alias("one"))
-    numbered = running_totals(ones, [F.xxhash64("quote", "author"), F.col("quote"), F.col("author")],
-                              ["one"]).select("quote", "author", (F.col("cum_one") - 1).alias("_n"))
-    size = numbered.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    source = "corpus"
+    size = corpus.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     if size == 0:
         numbered = spark.createDataFrame(
-            [(q, a, i) for i, (q, a) in enumerate(FALLBACK_QUOTES)], "quote string, author string, _n int")
+            [(q, a, i) for i, (q, a) in enumerate(FALLBACK_QUOTES)],
+            "quote string, author string, _n long")
         size, source = len(FALLBACK_QUOTES), "fallback"
+    else:
+        ones = corpus.select("quote", "author", F.lit(1).alias("one"))
+        numbered = running_totals(
+            ones, [F.xxhash64("quote", "author"), F.col("quote"), F.col("author")], ["one"]
+        ).select("quote", "author", (F.col("cum_one") - 1).alias("_n"))
+        source = "corpus"
     pick = F.pmod(F.xxhash64(F.col("user_id"), date_lit(as_of), F.lit(int(seed))), F.lit(size))
-    chosen = learner_ids.select("user_id", pick.cast("int").alias("_n"))
+    chosen = learner_ids.select("user_id", pick.cast("long").alias("_n"))
     return (chosen.join(numbered, "_n")
             .select("user_id", "quote", "author", F.lit(source).alias("source")))

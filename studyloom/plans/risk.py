@@ -61,8 +61,11 @@ def _evaluate(frame: DataFrame, split: DataFrame, scored_test: DataFrame) -> dic
 
 
 def train_and_save(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
-                   seed: int = 42, trees: int = 320, depth: int = 14, min_leaf: int = 8) -> str:
-    """Build the features, hold out students, fit, evaluate and save a bundle; returns its path."""
+                   seed: int = 42, trees: int = 320, depth: int = 14, min_leaf: int = 8):
+    """Build the features, hold out students, fit, evaluate and save a bundle.
+
+    Returns the bundle's path and its metadata (cutoff, feature lists, metrics).
+    """
     frame = feature_table(spark, data_dir, cutoff)
     split = risk.group_split(frame, seed)
     train = split.where(F.col("split") == "train")
@@ -75,14 +78,15 @@ def train_and_save(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUT
     metadata = {"cutoff": int(cutoff), "seed": seed, "numeric_features": numeric,
                 "categorical_features": list(CATEGORICAL_FEATURES), "trees": trees,
                 "depth": depth, "min_leaf": min_leaf, **metrics}
-    return save_bundle(spark, bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff), model,
-                       num_stats, cat_stats, metadata)
+    path = save_bundle(spark, bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff),
+                       model, num_stats, cat_stats, metadata)
+    return path, metadata
 
 
 def current_bundle(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> str:
     """The newest saved bundle for these tables and cutoff, training one if there is none."""
     path = latest_bundle(spark, bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff))
-    return path or train_and_save(spark, data_dir, cutoff)
+    return path or train_and_save(spark, data_dir, cutoff)[0]
 
 
 METRIC_COLUMNS = ["rows", "train_rows", "test_rows", "positive_rate", "roc_auc",
@@ -93,8 +97,7 @@ METRIC_COLUMNS = ["rows", "train_rows", "test_rows", "positive_rate", "roc_auc",
 def risk_model_training(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
                         seed: int = 42) -> DataFrame:
     """Train, evaluate on held-out students, save the bundle; one row of hold-out results."""
-    path = train_and_save(spark, data_dir, cutoff, seed)
-    meta = load_bundle(spark, path)[3]
+    meta = train_and_save(spark, data_dir, cutoff, seed)[1]
     schema = ("rows long, train_rows long, test_rows long, positive_rate double, roc_auc double, "
               "average_precision double, accuracy double, precision double, recall double, "
               "f1 double, tn long, fp long, fn long, tp long")
