@@ -208,3 +208,22 @@ def learner_summary(rollup: DataFrame, learner_ids: DataFrame, as_of) -> DataFra
                     xp.alias("xp"), level_of(xp).alias("level"), title_of(xp).alias("title"),
                     F.coalesce("streak_days", F.lit(0)).alias("streak_days"),
                     "sessions_total"))
+
+
+def weekly_goal_progress(subjects: DataFrame, week: DataFrame, as_of) -> DataFrame:
+    """Per learner and subject: weekly goal, minutes this week and whether it is on track.
+
+    ``subjects`` are the de-duplicated valid subjects; ``week`` the minutes
+    since Monday per (learner, subject). On track means at least the share of
+    the goal that the days elapsed this week (Monday through ``as_of``) call for.
+    """
+    elapsed = as_date(as_of).weekday() + 1
+    w = week.select("user_id", F.col("subject").alias("name"), "week_minutes")
+    j = subjects.join(w, ["user_id", "name"], "left")
+    done = F.coalesce(F.col("week_minutes"), F.lit(0)).cast("long")
+    goal = F.col("weekly_goal_minutes")
+    return j.select(
+        "user_id", "name", goal.alias("weekly_goal_minutes"), done.alias("week_minutes"),
+        F.greatest(goal - done, F.lit(0)).cast("long").alias("remaining_minutes"),
+        F.when(goal > 0, F.least(done / goal, F.lit(1.0))).alias("goal_share"),
+        (done * 7 >= goal * elapsed).alias("on_track"))

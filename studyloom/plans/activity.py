@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import DEFAULT_AS_OF
 from ..operators import activity
+from ..operators.priorities import deduplicated_subjects
 from ..sources.tables import read_table
 from ..operators.quality import valid_items as _valid_items
 from ..operators.quality import valid_sessions as _valid_sessions
@@ -75,3 +76,10 @@ def upcoming_items(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 def learner_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     li = learner_inputs(spark, data_dir)
     return activity.learner_summary(li.rollup, li.learner_ids, as_of)
+
+
+def weekly_goal_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Weekly goal progress per learner and subject at ``as_of``."""
+    li = learner_inputs(spark, data_dir)
+    return activity.weekly_goal_progress(deduplicated_subjects(li.valid_subjects),
+                                         activity.weekly_subject_totals(li.rollup, as_of), as_of)

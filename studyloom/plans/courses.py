@@ -138,3 +138,21 @@ def approx_feature_medians(spark: SparkSession, data_dir: str,
                      *[F.count(c).alias(f"n{i}") for i, c in enumerate(cols)])
     stack = ", ".join(f"'{c}', CAST(m{i} AS DOUBLE), n{i}" for i, c in enumerate(cols))
     return wide.selectExpr(f"stack({len(cols)}, {stack}) AS (feature, median_approx, n)")
+
+
+def course_engagement_summary(spark: SparkSession, data_dir: str,
+                              cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """Per course run at the cutoff: enrolments, outcome shares and engagement means.
+
+    Read from the stored feature table, one aggregation keyed by course.
+    """
+    frame = feature_table(spark, data_dir, cutoff)
+    submitted = F.col("assessment_submissions") > 0
+    return frame.groupBy("code_module", "code_presentation").agg(
+        F.count(F.lit(1)).alias("enrolments"),
+        F.avg(F.col("at_risk").cast("double")).alias("at_risk_share"),
+        F.avg(F.col("has_unregistered_by_cutoff").cast("double")).alias("unregistered_share"),
+        F.avg(F.col("vle_total_clicks").cast("double")).alias("mean_clicks"),
+        F.avg((F.col("vle_total_clicks") == 0).cast("double")).alias("inactive_share"),
+        F.avg(F.col("assessment_submissions").cast("double")).alias("mean_submissions"),
+        F.avg(F.when(submitted, F.col("assessment_score_mean"))).alias("mean_score"))
