@@ -10,8 +10,6 @@ per enrolment -- so the shuffles move partial sums, never raw click rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -264,7 +262,3 @@ def numeric_features(frame: DataFrame) -> list[str]:
     skip = set(CATEGORICAL_FEATURES) | {"id_student", "final_result", "date_unregistration",
                                         "at_risk"}
     return [f.name for f in frame.schema.fields if f.name not in skip]
-
-
-def union_all(frames):
-    return reduce(DataFrame.unionByName, frames)

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import normalise_token, squish, squish_or_empty, utrim
+from ..functions.text import normalise_token, squish_or_empty, utrim
 
 ITEM_KINDS = ("exam", "project")
 IMPORTANCE = ("critical", "high", "medium", "low")

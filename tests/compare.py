@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import glob
-import math
 import os
 
 import duckdb
