@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +74,11 @@ def train_and_save(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUT
     numeric = numeric_features(frame)
     model, num_stats, cat_stats = risk.fit_risk_model(train, numeric, CATEGORICAL_FEATURES,
                                                       trees, depth, min_leaf, seed)
-    scored = risk.predict_probability(model, test, [*ENROLMENT_KEYS, "at_risk"])
+    # Score the held-out rows once; both metric passes read the persisted scores.
+    scored = risk.predict_probability(model, test, [*ENROLMENT_KEYS, "at_risk"]) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     metrics = _evaluate(frame, split, scored)
+    scored.unpersist()
     metadata = {"cutoff": int(cutoff), "seed": seed, "numeric_features": numeric,
                 "categorical_features": list(CATEGORICAL_FEATURES), "trees": trees,
                 "depth": depth, "min_leaf": min_leaf, **metrics}
