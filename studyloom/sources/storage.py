@@ -88,3 +88,8 @@ def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") ->
     """The newest complete version below ``root`` (one holding ``marker``), if any."""
     done = [p for p in _list_dirs(spark, root) if path_exists(spark, f"{p}/{marker}")]
     return done[-1] if done else None
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append ``df`` as new files of the table at ``path`` (existing files are untouched)."""
+    df.write.mode("append").parquet(path)
