@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_lit
@@ -10,6 +10,9 @@ from ..functions.text import squish, word_count
 from .ordering import running_totals
 
 MAX_WORDS = 20
+# Corpora up to this many rows are numbered in one ordered pass; larger ones
+# with distributed running totals.
+SMALL_CORPUS_ROWS = 1_000_000
 DEFAULT_AUTHOR = "Inspiration"
 TEXT_COLUMNS = ("quote", "text", "quotation", "quotes")
 AUTHOR_COLUMNS = ("author", "name", "speaker", "person")
@@ -69,9 +72,9 @@ def extract_quotes(df: DataFrame) -> DataFrame:
 def daily_quote(corpus: DataFrame, learner_ids: DataFrame, as_of, seed: int = 0) -> DataFrame:
     """One quote per learner and day, drawn reproducibly from the corpus.
 
-    The corpus is numbered in the order of a content hash, then the text, with
-    distributed running totals (no single-task window), so the numbering does
-    not depend on partitioning. Each
+    The corpus is numbered in the order of a content hash, then the text, so
+    the numbering does not depend on partitioning: in one ordered pass when
+    its counted size is small, otherwise with distributed running totals. Each
     learner's pick is ``pmod(hash(user, day, seed), n)`` joined to that number:
     an equi-join, no cross product. With an empty corpus a fixed fallback
     list stands in.
@@ -84,10 +87,16 @@ def daily_quote(corpus: DataFrame, learner_ids: DataFrame, as_of, seed: int = 0)
             "quote string, author string, _n long")
         size, source = len(FALLBACK_QUOTES), "fallback"
     else:
-        ones = corpus.select("quote", "author", F.lit(1).alias("one"))
-        numbered = running_totals(
-            ones, [F.xxhash64("quote", "author"), F.col("quote"), F.col("author")], ["one"]
-        ).select("quote", "author", (F.col("cum_one") - 1).alias("_n"))
+        order = [F.xxhash64("quote", "author"), F.col("quote"), F.col("author")]
+        if size <= SMALL_CORPUS_ROWS:
+            # a corpus of checked, small size is numbered in one ordered pass
+            numbered = corpus.select(
+                "quote", "author",
+                (F.row_number().over(Window.orderBy(*order)) - 1).cast("long").alias("_n"))
+        else:
+            ones = corpus.select("quote", "author", F.lit(1).alias("one"))
+            numbered = running_totals(ones, order, ["one"]).select(
+                "quote", "author", (F.col("cum_one") - 1).alias("_n"))
         source = "corpus"
     pick = F.pmod(F.xxhash64(F.col("user_id"), date_lit(as_of), F.lit(int(seed))), F.lit(size))
     chosen = learner_ids.select("user_id", pick.cast("long").alias("_n"))
