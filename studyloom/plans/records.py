@@ -102,10 +102,5 @@ def upsert_chapter_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved progress upserted by (owner, chapter) in save order; written as a snapshot."""
     cleaned = quality.clean_chapter_progress(read_table(spark, data_dir, "study_chapter_progress"))
     changes = cleaned.where(F.col("reject_reason").isNull())
-    cols = ["user_id", "chapter_id", "id", "confidence_level", "progress_status", "is_finished",
-            "past_study_minutes", "estimated_total_minutes", "difficulty", "updated_at",
-            "created_at"]
-    table = maintenance.upsert(None, changes, ["user_id", "chapter_id"], ["updated_at", "id"],
-                               ["confidence_level", "progress_status", "is_finished", "updated_at"],
-                               cols)
+    table = maintenance.apply_progress_saves(None, changes)
     return write_snapshot(table, new_path(spark, "tables", "study_chapter_progress"))

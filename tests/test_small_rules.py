@@ -67,3 +67,17 @@ def test_dashboard_one_bounded_row_per_learner(spark, odd):
         assert len(r.recent_sessions) <= 10 and len(r.upcoming_items) <= 8
         assert len(r.top_priorities) <= 5 and len(r.forced_plan) <= 3
         assert r.totals.level >= 1
+
+
+def test_confidence_only_save_marks_studying_and_keeps_minutes(spark):
+    from studyloom.operators import maintenance, quality
+    t0, t1 = dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 5)
+    first = quality.clean_chapter_progress(_progress(spark, [
+        (1, 9, "academic:1:chapter:1", 2, "weak", False, 40, 70, 3, t0, t0)]))
+    table = maintenance.apply_progress_saves(None, first)
+    change = quality.clean_chapter_progress(_progress(spark, [
+        (2, 9, "academic:1:chapter:1", 4, None, None, 0, None, None, t1, t1)]))
+    after = maintenance.apply_progress_saves(table, maintenance.confidence_only(change)).first()
+    assert (after.confidence_level, after.progress_status, after.is_finished) == (4, "studying", False)
+    assert (after.past_study_minutes, after.estimated_total_minutes, after.difficulty) == (40, 70, 3)
+    assert (after.id, after.created_at, after.updated_at) == (1, t0, t1)
