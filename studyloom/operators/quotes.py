@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_lit
+from ..functions.dates import as_date
 from ..functions.text import squish, word_count
 from .ordering import running_totals
 
@@ -72,10 +72,12 @@ def extract_quotes(df: DataFrame) -> DataFrame:
 def daily_quote(corpus: DataFrame, learner_ids: DataFrame, as_of, seed: int = 0) -> DataFrame:
     """One quote per learner and day, drawn reproducibly from the corpus.
 
-    The corpus is numbered in the order of a content hash, then the text, so
+    The corpus is numbered in the order of an md5 of the quote and author,
+    then the text, so
     the numbering does not depend on partitioning: in one ordered pass when
     its counted size is small, otherwise with distributed running totals. Each
-    learner's pick is ``pmod(hash(user, day, seed), n)`` joined to that number:
+    learner's pick is the first 32 bits of ``md5("user:day:seed")`` modulo n, joined
+    to that number:
     an equi-join, no cross product. With an empty corpus a fixed fallback
     list stands in.
     """
@@ -87,7 +89,7 @@ def daily_quote(corpus: DataFrame, learner_ids: DataFrame, as_of, seed: int = 0)
             "quote string, author string, _n long")
         size, source = len(FALLBACK_QUOTES), "fallback"
     else:
-        order = [F.xxhash64("quote", "author"), F.col("quote"), F.col("author")]
+        order = [F.md5(F.concat_ws("\u0001", "quote", "author")), F.col("quote"), F.col("author")]
         if size <= SMALL_CORPUS_ROWS:
             # a corpus of checked, small size is numbered in one ordered pass
             numbered = corpus.select(
@@ -98,7 +100,9 @@ def daily_quote(corpus: DataFrame, learner_ids: DataFrame, as_of, seed: int = 0)
             numbered = running_totals(ones, order, ["one"]).select(
                 "quote", "author", (F.col("cum_one") - 1).alias("_n"))
         source = "corpus"
-    pick = F.pmod(F.xxhash64(F.col("user_id"), date_lit(as_of), F.lit(int(seed))), F.lit(size))
+    key = F.concat_ws(":", F.col("user_id").cast("string"), F.lit(str(as_date(as_of))),
+                      F.lit(str(int(seed))))
+    pick = F.pmod(F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long"), F.lit(size))
     chosen = learner_ids.select("user_id", pick.cast("long").alias("_n"))
     return (chosen.join(numbered, "_n")
             .select("user_id", "quote", "author", F.lit(source).alias("source")))
