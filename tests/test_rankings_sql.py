@@ -26,3 +26,9 @@ JOBS = {
 def test_matches_check_sql(spark, request, name, where):
     data = request.getfixturevalue(where)
     assert_same(JOBS[name](spark, data), data, check_sql(name))
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_forced_plan_matches_check_sql(spark, request, where):
+    data = request.getfixturevalue(where)
+    assert_same(rankings.daily_forced_plan(spark, data), data, check_sql("daily_forced_plan"))
