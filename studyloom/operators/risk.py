@@ -52,32 +52,23 @@ def numeric_statistics(train: DataFrame, features: list[str], exact: bool = True
     """Per feature: median of non-null values, then mean and population
     deviation after filling nulls with it (scale 1 when the deviation is 0).
 
-    One pass over the training rows: per feature the count, mean and
-    population variance of the non-null values and the median. Filling the
-    ``n - k`` nulls with the median ``m`` then gives exactly
-    ``mean = (k * mean_k + (n - k) * m) / n`` and
-    ``var = (k * (var_k + (mean_k - mean)^2) + (n - k) * (m - mean)^2) / n``.
+    Two passes, one aggregate each, over all features at once (one larger
+    aggregate computing both is slower: it no longer fits generated code).
     """
     def med(c):
         x = F.col(c).cast("double")
         return F.median(x) if exact else F.percentile_approx(x, 0.5, accuracy)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, c in enumerate(features):
-        x = F.col(c).cast("double")
-        aggs += [med(c).alias(f"m{i}"), F.count(x).alias(f"k{i}"), F.avg(x).alias(f"a{i}"),
-                 F.var_pop(x).alias(f"v{i}")]
-    r = train.agg(*aggs).first()
-    n = r["n"]
+    medians = train.agg(*[med(c).alias(f"m{i}") for i, c in enumerate(features)]).first()
+    filled = train.select(*[F.coalesce(F.col(c).cast("double"), F.lit(medians[f"m{i}"]))
+                            .alias(f"f{i}") for i, c in enumerate(features)])
+    moments = filled.agg(*[F.avg(f"f{i}").alias(f"a{i}") for i in range(len(features))],
+                         *[F.stddev_pop(f"f{i}").alias(f"s{i}") for i in range(len(features))]
+                         ).first()
     rows = []
     for i, c in enumerate(features):
-        m, k, a, v = r[f"m{i}"], r[f"k{i}"], r[f"a{i}"], r[f"v{i}"]
-        if m is None or n == 0:
-            rows.append((c, None, None, 1.0))
-            continue
-        mean = (k * a + (n - k) * m) / n
-        var = (k * (v + (a - mean) ** 2) + (n - k) * (m - mean) ** 2) / n
-        sd = var ** 0.5 if var > 0 else 0.0
-        rows.append((c, float(m), float(mean), 1.0 if sd == 0 else float(sd)))
+        sd = moments[f"s{i}"]
+        rows.append((c, medians[f"m{i}"], moments[f"a{i}"],
+                     1.0 if sd is None or sd == 0 else float(sd)))
     return train.sparkSession.createDataFrame(
         rows, "feature string, median double, mean double, scale double")
 
