@@ -192,9 +192,9 @@ RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
           "n_repeat_words long, base_failed boolean, kept boolean, content_share double")
 
 
-def quality_rules(docs: DataFrame, model: LineModel, id_column: str = "doc_id",
-                  text_column: str = "text") -> DataFrame:
-    """Return a row of counts and the verdict ``kept`` for every row of ``docs``.
+def quality_rules(docs: DataFrame, model: LineModel, keep: tuple[str, ...] = ("doc_id",),
+                    text_column: str = "text") -> DataFrame:
+    """Return the columns ``keep``, counts and the verdict ``kept`` for every row of ``docs``.
 
     A text is rejected if it has under 20 words, if over 30 % of its words lie
     in repeated passages of eight words, or if under half of its characters lie
@@ -207,4 +207,4 @@ def quality_rules(docs: DataFrame, model: LineModel, id_column: str = "doc_id",
         rows = [judge_text(t, model) for t in texts]
         return dict(zip(names, map(list, zip(*rows))))
 
-    return map_texts(docs, [id_column], text_column, RESULT, judge)
+    return map_texts(docs, list(keep), text_column, RESULT, judge)

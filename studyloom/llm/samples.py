@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
-                    learn: Column | None = None) -> DataFrame:
-    """Return ``doc_id, text, label`` for at most ``rows`` labelled documents.
+                    learn: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Return ``doc_id, text, label`` and the columns ``keep`` for at most ``rows`` labelled documents.
 
     ``learn`` (a condition on ``doc_id``) names the rows that may be learned
     from. The sample is the same on every run: the rows whose hashed ids come
@@ -19,7 +19,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
         chosen = chosen.where(learn)
     chosen = (chosen.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label", *keep)
 
 
 def held_out(parts: int, part: int, id_column: str = "doc_id") -> Column:

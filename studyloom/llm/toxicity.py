@@ -213,9 +213,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column | Non
     return ToxicityModel(fold, model.weights, model.bias, tuple(line.tolist()))
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id",
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, keep: tuple[str, ...] = ("doc_id",),
                     text_column: str = "text") -> DataFrame:
-    """Return ``score`` (0 to 1) and ``predicted`` (1 from 0.7 on) for every row of ``docs``.
+    """Return ``keep``, ``score`` (0 to 1) and ``predicted`` (1 from 0.7 on) for every row of ``docs``.
 
     Whole texts are read. Null and empty texts get the lowest score; rows with
     null or repeated ids are scored like all others.
@@ -224,4 +224,4 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_column: str = "doc
         score = model.probability(model.texts([text_words(t) for t in texts]))
         return {"score": score, "predicted": (score >= TOXIC_FROM).astype(np.int32)}
 
-    return map_texts(docs, [id_column], text_column, "score double, predicted int", judge)
+    return map_texts(docs, list(keep), text_column, "score double, predicted int", judge)
