@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.storage import work_dir
+from .samples import hashed_sample
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["url_length", "host_length", "path_length", "depth", "host_labels", "hyphens",
@@ -89,10 +90,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], train_rows: int = 20_000
     host, path = split_url(F.col("url"))
     judged = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     rule, verdict = match_rule(rules, F.col("host"), F.col("path"))
-    judged = add_features(judged.withColumns({"rule": rule, "ruled": verdict}))
+    judged = judged.withColumns({"rule": rule, "ruled": verdict})
+    n_ruled = judged.where("ruled is not null").count()
+    judged = add_features(judged)
     judged = (VectorAssembler(inputCols=FEATURES, outputCol="features").transform(judged)
               .select("page_id", "url", "host", "path", "rule", "ruled", "features"))
-    taught = (judged.where("ruled is not null").orderBy(F.xxhash64("page_id", "url")).limit(train_rows)
+    taught = (hashed_sample(judged.where("ruled is not null"), train_rows, "page_id", "url", of=n_ruled)
               .select("features", (F.col("ruled") == BLOCK).cast("double").alias("label")).checkpoint())
     kinds = [r[0] for r in taught.select("label").distinct().collect()]
     if len(kinds) < 2:

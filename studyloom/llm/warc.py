@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.storage import new_path
+from .samples import hashed_sample
 
 MIN_REVISIT_BYTES = 100
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -37,8 +38,8 @@ ENTRY = ("page_id long, url string, payload_bytes long, payload_digest string, "
 
 def build_dictionary(pages: DataFrame, rows: int = 500, size: int = 64 * 1024) -> bytes:
     """A dictionary from at most ``rows`` pages of ordinary length; empty if these are too few."""
-    sample = (pages.where(F.length("html").between(1, 50_000)).select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "page_id").limit(rows).collect())
+    usual = pages.where(F.length("html").between(1, 50_000)).select("page_id", "html")
+    sample = hashed_sample(usual, rows, "page_id").collect()
     texts = [(HEADERS % len(r["html"]) + r["html"]).encode() for r in sample]
     try:
         return zstandard.train_dictionary(size, texts).as_bytes()
