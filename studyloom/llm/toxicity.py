@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from dataclasses import dataclass
 from heapq import nlargest
+from sys import intern
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -156,7 +157,7 @@ def _machine(words: list[str], texts: np.ndarray, fold: np.ndarray, landmarks: i
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
-                         rows: int = 4000, landmarks: int = 240) -> ToxicityModel:
+                         rows: int = 4000, landmarks: int = 160) -> ToxicityModel:
     """Fit the model on at most ``rows`` documents whose ``toxic`` label may be learned from.
 
     Without labels of both kinds the model gives every text the same low score.
@@ -164,7 +165,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column | Non
     sample = map_texts(labelled_sample(docs, labels, "toxic", rows, learn), ["doc_id", "label"],
                        "text", "words array<string>",
                        lambda texts: {"words": [sorted(text_words(t)) for t in texts]})
-    found = [(bool(r["label"]), set(r["words"])) for r in sample.orderBy("doc_id").toLocalIterator()]
+    found = [(bool(r["label"]), set(map(intern, r["words"]))) for r in sample.orderBy("doc_id").toLocalIterator()]
     # every third document is kept back, to map the machine's output to a probability
     checked = [(label, words) for i, (label, words) in enumerate(found) if i % 3 == 0 and words]
     bad, good = [[words for i, (label, words) in enumerate(found)
