@@ -83,27 +83,33 @@ def submission_facts(student_assessment: DataFrame, assessments: DataFrame,
     )
 
 
+def _exact_sum(column) -> F.Column:
+    """The sum of doubles with up to nine decimals, the same in any order of the rows."""
+    return F.sum(F.col(column).cast("decimal(28,9)")).cast("double")
+
+
 def assessment_features(facts: DataFrame) -> DataFrame:
-    """Submission statistics per enrolment (known assessments only)."""
+    """Submission statistics per enrolment (known assessments only).
+
+    Scores and weights are summed as decimals, so the result does not depend on
+    how the input is split or ordered.
+    """
     known = facts.where(F.col("code_module").isNotNull())
     agg = known.groupBy(*ENROLMENT_KEYS).agg(
         F.count(F.lit(1)).alias("assessment_submissions"),
-        F.avg("score").alias("assessment_score_mean"),
+        (_exact_sum("score") / F.count("score")).alias("assessment_score_mean"),
         F.min("score").alias("assessment_score_min"),
         F.max("score").alias("assessment_score_max"),
-        F.sum("weight").alias("assessment_weight_sum"),
-        F.coalesce(F.sum("weighted_score"), F.lit(0.0)).alias("assessment_weighted_score_sum"),
+        _exact_sum("weight").alias("assessment_weight_sum"),
+        F.coalesce(_exact_sum("weighted_score"), F.lit(0.0)).alias("assessment_weighted_score_sum"),
         F.sum("is_late").cast("long").alias("assessment_late_count"),
         F.avg("days_before_due").alias("assessment_days_before_due_mean"),
         F.sum("is_banked").cast("long").alias("assessment_banked_count"),
     )
-    # A weighted mean never exceeds the largest score; capping it there removes
-    # the rounding overshoot that summing non-integer weights can leave.
-    ratio = F.col("assessment_weighted_score_sum") / F.col("assessment_weight_sum")
     return agg.withColumn(
         "assessment_weighted_score_mean",
-        F.when(F.col("assessment_weight_sum") == 0, F.lit(None).cast("double"))
-        .otherwise(F.least(ratio, F.coalesce(F.col("assessment_score_max"), ratio))))
+        F.when(F.col("assessment_weight_sum") != 0,
+               F.col("assessment_weighted_score_sum") / F.col("assessment_weight_sum")))
 
 
 def assessments_due(assessments: DataFrame, cutoff: int = 60) -> DataFrame:
