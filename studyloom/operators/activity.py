@@ -227,3 +227,28 @@ def weekly_goal_progress(subjects: DataFrame, week: DataFrame, as_of) -> DataFra
         F.greatest(goal - done, F.lit(0)).cast("long").alias("remaining_minutes"),
         F.when(goal > 0, F.least(done / goal, F.lit(1.0))).alias("goal_share"),
         (done * 7 >= goal * elapsed).alias("on_track"))
+
+
+def learner_retention(valid_sessions: DataFrame, as_of) -> DataFrame:
+    """Per week in which learners started, how many of them study in each later week.
+
+    Weeks start on Monday and run up to that of ``as_of``, idle ones included.
+    Rows are first summed per learner and week; what follows has a row per
+    starting week and week.
+    """
+    week = lambda day: F.date_trunc("week", day).cast("date")
+    weekly = (valid_sessions.where(F.col("session_date") <= F.lit(as_of).cast("date"))
+              .groupBy("user_id", week("session_date").alias("week"))
+              .agg(F.sum("duration_minutes").cast("long").alias("minutes")))
+    first = weekly.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    number = lambda day: (F.datediff(day, "cohort_week") / 7).cast("int")
+    active = (weekly.join(first, "user_id").withColumn("week_no", number("week"))
+              .groupBy("cohort_week", "week_no")
+              .agg(F.count("*").alias("active"), F.sum("minutes").alias("minutes")))
+    weeks = (first.groupBy("cohort_week").agg(F.count("*").alias("learners"))
+             .withColumn("week_no", F.explode(F.sequence(
+                 F.lit(0), number(week(F.lit(as_of).cast("date")))))))
+    return (weeks.join(active, ["cohort_week", "week_no"], "left")
+            .fillna(0, ["active", "minutes"])
+            .select("cohort_week", "week_no", "learners", "active",
+                    (F.col("active") / F.col("learners")).alias("retention"), "minutes"))

@@ -92,7 +92,8 @@ def assessment_features(facts: DataFrame) -> DataFrame:
     """Submission statistics per enrolment (known assessments only).
 
     Scores and weights are summed as decimals, so the result does not depend on
-    how the input is split or ordered.
+    how the input is split or ordered. The weighted mean is divided as decimals
+    too (of six places), so rounding never lifts it above the largest score.
     """
     known = facts.where(F.col("code_module").isNotNull())
     agg = known.groupBy(*ENROLMENT_KEYS).agg(
@@ -109,7 +110,8 @@ def assessment_features(facts: DataFrame) -> DataFrame:
     return agg.withColumn(
         "assessment_weighted_score_mean",
         F.when(F.col("assessment_weight_sum") != 0,
-               F.col("assessment_weighted_score_sum") / F.col("assessment_weight_sum")))
+               (F.col("assessment_weighted_score_sum").cast("decimal(18,6)")
+                / F.col("assessment_weight_sum").cast("decimal(18,6)")).cast("double")))
 
 
 def assessments_due(assessments: DataFrame, cutoff: int = 60) -> DataFrame:

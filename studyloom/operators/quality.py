@@ -32,9 +32,13 @@ def first_failure(rules: list[tuple[str, Column]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def one_row_per_id(df: DataFrame, key: str = "id") -> DataFrame:
-    """Collapse re-delivered rows: rows sharing an id are identical copies."""
-    return df.dropDuplicates([key])
+def one_row_per_id(df: DataFrame) -> DataFrame:
+    """Collapse re-delivered rows: rows sharing an id are identical copies.
+
+    Comparing whole rows lets Spark apply later filters, such as a range of
+    dates, in the scan already.
+    """
+    return df.distinct()
 
 
 def clean_sessions(sessions: DataFrame) -> DataFrame:

@@ -83,3 +83,8 @@ def weekly_goal_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     li = learner_inputs(spark, data_dir)
     return activity.weekly_goal_progress(deduplicated_subjects(li.valid_subjects),
                                          activity.weekly_subject_totals(li.rollup, as_of), as_of)
+
+
+def learner_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    sessions = read_table(spark, data_dir, "study_sessions")
+    return activity.learner_retention(_valid_sessions(sessions), as_of)

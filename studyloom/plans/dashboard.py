@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
 from ..operators import activity, planning, priorities
+from ..sources.schemas import ENROLMENT_KEYS
 from ..sources.storage import new_path
 from .inputs import planning_inputs
+from .risk import learner_risk
 
 
 def _nest(df: DataFrame, name: str, order: list[str], fields: list[str]) -> DataFrame:
@@ -66,7 +68,10 @@ def build_dashboard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
         priorities.chapter_priorities(state, as_of)), "top_priorities", ["rank"],
         ["source", "title", "score"])
     doc = summary
-    for part in (week, breakdown, recent, upcoming, nba, subj, forced, plan_rows, top):
+    risk = learner_risk(spark, data_dir).select(
+        "user_id", F.struct("status", *ENROLMENT_KEYS, "risk_score", "risk_label", "probability",
+                            "drivers").alias("risk"))
+    for part in (week, breakdown, recent, upcoming, nba, subj, forced, plan_rows, top, risk):
         doc = doc.join(part, "user_id", "left")
     lists = ["weekly_activity", "subject_breakdown", "recent_sessions", "upcoming_items",
              "subject_priorities", "forced_plan", "study_plan", "top_priorities"]
@@ -75,7 +80,7 @@ def build_dashboard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
         F.struct("today_minutes", "today_sessions", "month_minutes", "xp", "level", "title",
                  "streak_days", "sessions_total").alias("totals"),
         *[_empty_if_null(c) for c in lists[:4]], "next_best_action",
-        *[_empty_if_null(c) for c in lists[4:]])
+        *[_empty_if_null(c) for c in lists[4:]], "risk")
 
 
 def dashboard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_CUTOFF
 from ..operators import profiles as prof
 from ..operators import risk
+from ..operators.activity import learners
 from ..operators.features import CATEGORICAL_FEATURES, numeric_features
 from ..sources.bundles import bundle_root, data_key, latest_bundle, load_bundle, save_bundle
 from ..sources.schemas import COURSE_TABLES, ENROLMENT_KEYS
-from ..sources.tables import fingerprint
+from ..sources.tables import fingerprint, read_table
 from ..sources.storage import (
     latest_version,
     new_path,
@@ -170,7 +171,7 @@ def risk_profile_refresh(spark: SparkSession, data_dir: str, cutoff: int = DEFAU
                              new_path(spark, "staging", PROFILE_TABLE))
     valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
     rejected = checked.where(F.col("reject_reason").isNotNull())
-    table_root = stable_path(spark, "tables", PROFILE_TABLE, data_key(data_dir))
+    table_root = _profile_root(spark, data_dir)
     current_path = latest_version(spark, table_root)
     current = spark.read.parquet(current_path) if current_path else None
     write_snapshot(prof.upsert_profiles(current, valid, cutoff), version_path(table_root))
@@ -190,12 +191,11 @@ def upsert_risk_profiles(spark: SparkSession, data_dir: str, cutoffs=(30, 60)) -
     return write_snapshot(table, new_path(spark, "tables", PROFILE_TABLE + "_history"))
 
 
-def stored_profiles(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    """The valid profiles, written once and read back, so later steps start from a
-    short plan instead of re-deriving every feature."""
-    valid = built_profiles(spark, data_dir, cutoff).where(F.col("reject_reason").isNull()) \
-        .drop("reject_reason")
-    return write_snapshot(valid, new_path(spark, "staging", PROFILE_TABLE))
+def all_profiles(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """Every profile, valid or not, written once and read back, so later steps start
+    from a short plan instead of re-deriving every feature."""
+    built = built_profiles(spark, data_dir, cutoff).drop("reject_reason")
+    return write_snapshot(built, new_path(spark, "staging", PROFILE_TABLE))
 
 
 def _profile_feature_order(frame_numeric: list[str]) -> list[str]:
@@ -206,7 +206,7 @@ def _profile_feature_order(frame_numeric: list[str]) -> list[str]:
 def profile_features(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     frame = feature_table(spark, data_dir, cutoff)
     order = _profile_feature_order(numeric_features(frame))
-    return prof.profile_features(stored_profiles(spark, data_dir, cutoff), order)
+    return prof.profile_features(all_profiles(spark, data_dir, cutoff), order)
 
 
 def _score_profiles(spark: SparkSession, data_dir: str, profiles: DataFrame,
@@ -220,10 +220,51 @@ def _score_profiles(spark: SparkSession, data_dir: str, profiles: DataFrame,
 
 
 def score_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    return _score_profiles(spark, data_dir, stored_profiles(spark, data_dir, cutoff), cutoff)
+    return _score_profiles(spark, data_dir, all_profiles(spark, data_dir, cutoff), cutoff)
 
 
-def risk_report(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    profiles = stored_profiles(spark, data_dir, cutoff)
+def risk_report(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
+                model: str | None = MODEL_NAME) -> DataFrame:
+    """Status, probability and drivers of every profile; without a model only the drivers."""
+    profiles = all_profiles(spark, data_dir, cutoff)
+    if model is None:
+        return prof.risk_report(profiles, model_available=False)
     scored = _score_profiles(spark, data_dir, profiles, cutoff)
     return prof.risk_report(scored.join(profiles, ENROLMENT_KEYS), model_available=True)
+
+
+def _profile_root(spark: SparkSession, data_dir: str) -> str:
+    return stable_path(spark, "tables", PROFILE_TABLE, data_key(data_dir))
+
+
+def learner_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
+                 model: str | None = MODEL_NAME) -> DataFrame:
+    """The risk part of every learner, from the profile table and model as they are stored.
+
+    Nothing is built here: without a table every learner has ``missing_profile``,
+    and without a saved model those with a profile have ``missing_model``.
+    """
+    links = read_table(spark, data_dir, "learner_enrolments")
+    owners = [read_table(spark, data_dir, t) for t in
+              ("study_sessions", "academic_items", "study_subjects")]
+    table = latest_version(spark, _profile_root(spark, data_dir))
+    report = None
+    if table is None:
+        stored = links.limit(0).select(*ENROLMENT_KEYS)
+    else:
+        stored = spark.read.parquet(table).where(F.col("batch_cutoff") == cutoff)
+        root = bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff)
+        if model is not None and latest_bundle(spark, root):
+            scored = _score_profiles(spark, data_dir, stored, cutoff)
+            report = (prof.risk_report(scored.drop("risk_score").join(stored, ENROLMENT_KEYS))
+                      .join(scored.select(*ENROLMENT_KEYS, "risk_score"), ENROLMENT_KEYS))
+    return prof.learner_risk(learners(links, *owners), links, stored.select(*ENROLMENT_KEYS), report)
+
+
+def dashboard_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
+                   model: str | None = MODEL_NAME) -> DataFrame:
+    """The risk part of every learner's dashboard, after a refresh of the profile table."""
+    risk_profile_refresh(spark, data_dir, cutoff)
+    if model is not None:
+        current_bundle(spark, data_dir, cutoff)
+    return learner_risk(spark, data_dir, cutoff, model)

@@ -51,6 +51,8 @@ SCHEMAS: dict[str, StructType] = {
     "study_sessions": _schema(("id", L), ("user_id", L), ("subject", S),
                               ("duration_minutes", I), ("session_date", DATE),
                               ("created_at", TS)),
+    "learner_enrolments": _schema(("link_id", L), ("user_id", L), ("code_module", S),
+                                  ("code_presentation", S), ("id_student", L), ("linked_at", TS)),
     "academic_items": _schema(("id", L), ("user_id", L), ("title", S), ("subject_name", S),
                               ("item_kind", S), ("exam_type", S), ("chapters", S),
                               ("importance", S), ("confidence_percent", I),
@@ -91,6 +93,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
                                "is_finished", "past_study_minutes", "updated_at",
                                "created_at"),
     "timer_events": ("event_id", "user_id", "ts", "action", "mode"),
+    "learner_enrolments": ("link_id", "code_module", "code_presentation", "id_student",
+                           "linked_at"),
     "customer": ("c_custkey",),
     "conversations": ("conv_id",),
 }

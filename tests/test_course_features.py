@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from studyloom.operators import features
 from studyloom.plans import check_sql, courses
 
 from .compare import assert_same
@@ -57,3 +59,11 @@ def test_approx_medians_within_rank_error(spark, sf001):
         assert hi > lo, r
         target = len(vals) / 2
         assert lo - 0.001 * len(vals) - 1 <= target <= hi + 0.001 * len(vals) + 1, r
+
+
+def test_score_statistics_ignore_input_order(spark, sf001):
+    facts = courses.submission_facts(spark, sf001)
+    one = features.assessment_features(facts)
+    other = features.assessment_features(facts.orderBy(F.rand(3)).repartition(7))
+    assert {tuple(r) for r in one.collect()} == {tuple(r) for r in other.collect()}
+    assert one.where("assessment_weighted_score_mean > assessment_score_max").count() == 0
