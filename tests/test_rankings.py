@@ -6,7 +6,7 @@ from pyspark.sql import Row
 
 from studyloom.operators import activity, priorities
 
-AS_OF = dt.date(2024, 1, 24)
+AS_OF = dt.date(2024, 3, 5)
 TS = dt.datetime(2024, 1, 1, 9, 0)
 
 
@@ -29,10 +29,10 @@ def subjects_df(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def test_urgent_low_confidence_deadline_ranks_first(spark):
-    items = items_df(spark, [("Math Final", "Mathematics", "exam", "critical", 30, 1),
-                             ("History Essay", "History", "project", "low", 90, 12)])
-    sessions = sessions_df(spark, [(1, 1, "History", 80, AS_OF, TS)])
+def test_near_deadline_ranks_before_a_practised_one(spark):
+    items = items_df(spark, [("Harbour test", "Sailing", "exam", "high", 40, 2),
+                             ("Rope board", "Knots", "project", "medium", 80, 6)])
+    sessions = sessions_df(spark, [(1, 1, "Knots", 60, AS_OF, TS)])
     rollup = activity.daily_subject_minutes(sessions)
     totals = activity.subject_totals(rollup)
     upcoming = activity.upcoming_items(items, AS_OF)
@@ -44,19 +44,19 @@ def test_urgent_low_confidence_deadline_ranks_first(spark):
     chapters = spark.createDataFrame([], "user_id long, chapter_id string, title string, "
                                          "score int, item_pos int, chapter_no int")
     top = priorities.top_priorities(deadlines, goals, chapters).orderBy("rank").collect()
-    assert [(r.title, r.score, r.rank) for r in top] == [("Math Final", 90, 1),
-                                                          ("History Essay", 6, 2)]
+    # 32 + 20 + 20.4 and 10 + 12 + 6.8 - 2
+    assert [(r.title, r.score, r.rank) for r in top] == [("Harbour test", 72, 1), ("Rope board", 27, 2)]
 
 
 def test_goal_gap_score_rounds_half_to_even(spark):
     subjects = priorities.deduplicated_subjects(
-        subjects_df(spark, [(1, 1, "Physics", "high", 45, 180, "", TS)]))
+        subjects_df(spark, [(1, 1, "Weather", "medium", 75, 90, "", TS)]))
     rollup = activity.daily_subject_minutes(sessions_df(spark, []))
     goals = priorities.subject_goal_priorities(
         subjects, activity.weekly_subject_totals(rollup, AS_OF),
         activity.last_studied(rollup, AS_OF)).collect()
     assert [(g.name, g.score, g.next_step, g.step_minutes, g.recency) for g in goals] == [
-        ("Physics", 74, "study_minutes", 45, "never")]
+        ("Weather", 46, "study_minutes", 45, "never")]      # 12 + 7.5 + 11 + 16
 
 
 def test_double_arithmetic_of_deadline_score(spark):
