@@ -154,16 +154,14 @@ def audit_constraints(sessions: DataFrame, items: DataFrame, subjects: DataFrame
                       progress: DataFrame) -> DataFrame:
     """Count, per table and rule, the rows that break a stored-table constraint.
 
-    Uniqueness rules count every row of a repeated key. They are computed as a
-    keyed count joined back on the key (a partial aggregate per key, then a
-    join), so a hot key never has to be held in one window partition.
+    Uniqueness rules count every row of a repeated key, from one count per key.
     """
 
-    def dup_flag(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = (df.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-                  .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                  .where("_n > 1").select(*keys, F.lit(True).alias(name)))
-        return df.join(counts, keys, "left")
+    def repeated(name: str, df: DataFrame, rule: str, keys: list[str]) -> DataFrame:
+        counts = df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        return counts.where("_n > 1").agg(
+            F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
 
     def out_of(col: str, values) -> Column:
         return ~F.col(col).isin(*values) | F.col(col).isNull()
@@ -175,39 +173,35 @@ def audit_constraints(sessions: DataFrame, items: DataFrame, subjects: DataFrame
         return wide.selectExpr(f"'{name}' AS table_name",
                                f"stack({len(rules)}, {stack}) AS (rule, violations)")
 
-    s = dup_flag(sessions, ["id"], "_dup_id")
-    parts = [table_counts("study_sessions", s, [
-        ("id_unique", F.col("_dup_id")),
+    parts = [repeated(name, df, "id_unique", ["id"]) for name, df in (
+        ("study_sessions", sessions), ("academic_items", items), ("study_subjects", subjects),
+        ("study_chapter_progress", progress))]
+    parts.append(repeated("study_subjects", subjects, "user_name_unique", ["user_id", "name"]))
+    parts.append(repeated("study_chapter_progress", progress, "user_chapter_unique",
+                          ["user_id", "chapter_id"]))
+    parts.append(table_counts("study_sessions", sessions, [
         ("user_id_not_null", F.col("user_id").isNull()),
         ("subject_not_null", F.col("subject").isNull()),
         ("duration_positive", F.col("duration_minutes") <= 0),
-    ])]
-    i = dup_flag(items, ["id"], "_dup_id")
-    parts.append(table_counts("academic_items", i, [
-        ("id_unique", F.col("_dup_id")),
+    ]))
+    parts.append(table_counts("academic_items", items, [
         ("user_id_not_null", F.col("user_id").isNull()),
         ("kind_check", out_of("item_kind", ITEM_KINDS)),
         ("importance_check", out_of("importance", IMPORTANCE)),
         ("confidence_range", (F.col("confidence_percent") < 0) | (F.col("confidence_percent") > 100)),
     ]))
-    sb = dup_flag(dup_flag(subjects, ["id"], "_dup_id"), ["user_id", "name"], "_dup_name")
-    parts.append(table_counts("study_subjects", sb, [
-        ("id_unique", F.col("_dup_id")),
+    parts.append(table_counts("study_subjects", subjects, [
         ("user_id_not_null", F.col("user_id").isNull()),
         ("priority_check", out_of("priority", IMPORTANCE)),
         ("confidence_range", (F.col("confidence_percent") < 0) | (F.col("confidence_percent") > 100)),
         ("goal_not_null", F.col("weekly_goal_minutes").isNull()),
         ("goal_nonnegative", F.col("weekly_goal_minutes") < 0),
-        ("user_name_unique", F.col("_dup_name")),
     ]))
-    p = dup_flag(dup_flag(progress, ["id"], "_dup_id"), ["user_id", "chapter_id"], "_dup_chapter")
-    parts.append(table_counts("study_chapter_progress", p, [
-        ("id_unique", F.col("_dup_id")),
+    parts.append(table_counts("study_chapter_progress", progress, [
         ("user_id_not_null", F.col("user_id").isNull()),
         ("confidence_range", (F.col("confidence_level") < 1) | (F.col("confidence_level") > 5)),
         ("status_check", out_of("progress_status", PROGRESS_STATUSES)),
         ("difficulty_range", F.col("difficulty").isNotNull()
          & ((F.col("difficulty") < 1) | (F.col("difficulty") > 5))),
-        ("user_chapter_unique", F.col("_dup_chapter")),
     ]))
     return reduce(DataFrame.unionByName, parts)

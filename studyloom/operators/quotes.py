@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
@@ -10,9 +10,6 @@ from ..functions.text import squish, word_count
 from .ordering import running_totals
 
 MAX_WORDS = 20
-# Corpora up to this many rows are numbered in one ordered pass; larger ones
-# with distributed running totals.
-SMALL_CORPUS_ROWS = 1_000_000
 DEFAULT_AUTHOR = "Inspiration"
 TEXT_COLUMNS = ("quote", "text", "quotation", "quotes")
 AUTHOR_COLUMNS = ("author", "name", "speaker", "person")
@@ -73,9 +70,8 @@ def daily_quote(corpus: DataFrame, learner_ids: DataFrame, as_of, seed: int = 0)
     """One quote per learner and day, drawn reproducibly from the corpus.
 
     The corpus is numbered in the order of an md5 of the quote and author,
-    then the text, so
-    the numbering does not depend on partitioning: in one ordered pass when
-    its counted size is small, otherwise with distributed running totals. Each
+    then the text, with distributed running totals, so the numbering does not
+    depend on partitioning. Each
     learner's pick is the first 32 bits of ``md5("user:day:seed")`` modulo n, joined
     to that number:
     an equi-join, no cross product. With an empty corpus a fixed fallback
@@ -90,15 +86,9 @@ def daily_quote(corpus: DataFrame, learner_ids: DataFrame, as_of, seed: int = 0)
         size, source = len(FALLBACK_QUOTES), "fallback"
     else:
         order = [F.md5(F.concat_ws("\u0001", "quote", "author")), F.col("quote"), F.col("author")]
-        if size <= SMALL_CORPUS_ROWS:
-            # a corpus of checked, small size is numbered in one ordered pass
-            numbered = corpus.select(
-                "quote", "author",
-                (F.row_number().over(Window.orderBy(*order)) - 1).cast("long").alias("_n"))
-        else:
-            ones = corpus.select("quote", "author", F.lit(1).alias("one"))
-            numbered = running_totals(ones, order, ["one"]).select(
-                "quote", "author", (F.col("cum_one") - 1).alias("_n"))
+        ones = corpus.select("quote", "author", F.lit(1).alias("one"))
+        numbered = running_totals(ones, order, ["one"]).select(
+            "quote", "author", (F.col("cum_one") - 1).alias("_n"))
         source = "corpus"
     key = F.concat_ws(":", F.col("user_id").cast("string"), F.lit(str(as_date(as_of))),
                       F.lit(str(int(seed))))

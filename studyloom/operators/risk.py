@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.scoring import bound
 from .features import CATEGORICAL_FEATURES
 from ..sources.storage import work_dir
-from .ordering import running_totals
+from .ordering import keyed_running_totals, running_totals
 
 LABEL = "at_risk"
 
@@ -47,18 +47,38 @@ def group_split(frame: DataFrame, seed: int = 42, test_share: float = 0.2) -> Da
 # ---------------------------------------------------------------------------
 # Training statistics
 
+def exact_medians(train: DataFrame, features: list[str]) -> dict[str, float | None]:
+    """The median of each feature's non-null values; no task holds all values of a feature.
+
+    Values are counted per feature, the counts are summed up in order of value,
+    and the one or two middle ranks are picked.
+    """
+    value = lambda c: F.col(c).cast("double")
+    pairs = train.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), value(c).alias("x")) for i, c in enumerate(features)]))
+        .alias("p")).select("p.*").where("x is not null")
+    counts = pairs.groupBy("i", "x").agg(F.count(F.lit(1)).alias("n"))
+    ranked = keyed_running_totals(counts, ["i"], [F.col("x")], ["n"])
+    totals = ranked.groupBy("i").agg(F.sum("n").alias("total"))
+    holds = lambda rank: (rank <= F.col("cum_n")) & (rank > F.col("cum_n") - F.col("n"))
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = (ranked.join(F.broadcast(totals), "i").where(holds(low) | holds(high))
+              .groupBy("i").agg(((F.min("x") + F.max("x")) / 2).alias("median")).collect())
+    found = {r["i"]: r["median"] for r in middle}
+    return {c: found.get(i) for i, c in enumerate(features)}
+
+
 def numeric_statistics(train: DataFrame, features: list[str], exact: bool = True,
                        accuracy: int = 10_000) -> DataFrame:
     """Per feature: median of non-null values, then mean and population
-    deviation after filling nulls with it (scale 1 when the deviation is 0).
-
-    Two passes, one aggregate each, over all features at once (one larger
-    aggregate computing both is slower: it no longer fits generated code).
-    """
-    def med(c):
-        x = F.col(c).cast("double")
-        return F.median(x) if exact else F.percentile_approx(x, 0.5, accuracy)
-    medians = train.agg(*[med(c).alias(f"m{i}") for i, c in enumerate(features)]).first()
+    deviation after filling nulls with it (scale 1 when the deviation is 0)."""
+    if exact:
+        found = exact_medians(train, features)
+    else:
+        row = train.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy)
+                          for c in features]).first()
+        found = dict(zip(features, row))
+    medians = {f"m{i}": found[c] for i, c in enumerate(features)}
     filled = train.select(*[F.coalesce(F.col(c).cast("double"), F.lit(medians[f"m{i}"]))
                             .alias(f"f{i}") for i, c in enumerate(features)])
     moments = filled.agg(*[F.avg(f"f{i}").alias(f"a{i}") for i in range(len(features))],
@@ -157,10 +177,10 @@ def fit_risk_model(train: DataFrame, numeric: list[str], categorical=CATEGORICAL
     cat_stats = categorical_statistics(train, list(categorical))
     w0, w1 = class_weights(train)
     # Tree training parallelises over input partitions: spread the rows over
-    # the cluster's cores (a small feature table may arrive as one partition).
+    # the cluster's cores (a small feature table may arrive as one partition, a large one keeps its own).
     spark = train.sparkSession
     work_dir(spark)
-    parts = max(spark.sparkContext.defaultParallelism, 1)
+    parts = max(spark.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
     weighted = (train.repartition(parts, "id_student")
                 .withColumn("_weight", F.when(F.col(LABEL) == 1, F.lit(w1)).otherwise(F.lit(w0))))
     pipeline = risk_pipeline(num_stats, cat_stats, numeric, list(categorical), trees, depth,

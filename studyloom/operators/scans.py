@@ -95,17 +95,18 @@ def scan_chapter_progress(progress: DataFrame) -> DataFrame:
 def scope_to_users(tables: dict[str, DataFrame], cohort: DataFrame) -> DataFrame:
     """Rows in and rows kept per table when restricted to a cohort of owners.
 
-    The cohort is a distinct list of ids joined on the owner; Spark broadcasts
-    it when it is small and shuffles both sides on ``user_id`` otherwise.
+    Rows are counted per owner before the join, so ownerless rows and those of a
+    very active learner cost one row each in it.
     """
     ids = cohort.select("user_id").where(F.col("user_id").isNotNull()).distinct()
     marked = ids.withColumn("_in", F.lit(True))
     parts = []
     for name, df in tables.items():
-        parts.append(df.select("user_id").join(marked, "user_id", "left").agg(
+        owned = df.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(owned.join(marked, "user_id", "left").agg(
             F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if(F.coalesce("_in", F.lit(False))).alias("rows_kept")))
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_in"),
+            F.coalesce(F.sum(F.when(F.col("_in"), F.col("_n"))), F.lit(0)).alias("rows_kept")))
     return reduce(DataFrame.unionByName, parts)
 
 

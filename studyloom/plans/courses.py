@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from .. import DEFAULT_CUTOFF
 from ..operators import features as feat
-from ..sources.schemas import COURSE_TABLES, SCHEMAS
+from ..sources.schemas import COURSE_TABLES
 from ..sources.storage import latest_version, stable_path, version_path, write_snapshot
-from ..sources.tables import fingerprint, read_tables, required_present
+from ..sources.tables import fingerprint, read_checked, read_tables, required_present
 
 
 def course_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -26,16 +26,16 @@ def read_course_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is grouped on all its columns once (identical rows merge,
     map-side first); the three counts come from that one aggregation.
     """
-    raw = read_tables(spark, data_dir, COURSE_TABLES)
+    read_tables(spark, data_dir, COURSE_TABLES)      # fails if one is missing
     parts = []
     for name in COURSE_TABLES:
-        df = raw[name]
-        cols = [f.name for f in SCHEMAS[name].fields]
+        df = read_checked(spark, data_dir, name)
+        cols = df.columns
         grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(grouped.agg(
             F.lit(name).alias("table_name"),
             F.sum("_n").cast("long").alias("rows_read"),
-            F.coalesce(F.sum(F.when(~required_present(name), F.col("_n"))), F.lit(0))
+            F.coalesce(F.sum(F.when(~(required_present(name) & F.col("fits")), F.col("_n"))), F.lit(0))
             .cast("long").alias("rows_bad"),
             F.count(F.lit(1)).alias("distinct_rows")))
     return reduce(DataFrame.unionByName, parts)

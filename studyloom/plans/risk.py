@@ -24,6 +24,14 @@ from ..sources.storage import (
 from .courses import feature_table
 
 MODEL_NAME = "academic_risk"
+SEED, TREES, DEPTH, MIN_LEAF = 42, 320, 14, 8
+
+
+def _bundles(spark: SparkSession, data_dir: str, cutoff: int, seed: int = SEED, trees: int = TREES,
+             depth: int = DEPTH, min_leaf: int = MIN_LEAF) -> str:
+    """Where models are kept: apart by inputs, cutoff, seed and forest settings."""
+    return bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff, seed, trees, depth,
+                       min_leaf)
 
 
 def _inputs_key(spark: SparkSession, data_dir: str) -> str:
@@ -63,7 +71,7 @@ def _evaluate(frame: DataFrame, split: DataFrame, scored_test: DataFrame) -> dic
 
 
 def train_and_save(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
-                   seed: int = 42, trees: int = 320, depth: int = 14, min_leaf: int = 8):
+                   seed: int = SEED, trees: int = TREES, depth: int = DEPTH, min_leaf: int = MIN_LEAF):
     """Build the features, hold out students, fit, evaluate and save a bundle.
 
     Returns the bundle's path and its metadata (cutoff, feature lists, metrics).
@@ -83,15 +91,16 @@ def train_and_save(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUT
     metadata = {"cutoff": int(cutoff), "seed": seed, "numeric_features": numeric,
                 "categorical_features": list(CATEGORICAL_FEATURES), "trees": trees,
                 "depth": depth, "min_leaf": min_leaf, **metrics}
-    path = save_bundle(spark, bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff),
+    path = save_bundle(spark, _bundles(spark, data_dir, cutoff, seed, trees, depth, min_leaf),
                        model, num_stats, cat_stats, metadata)
     return path, metadata
 
 
-def current_bundle(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> str:
+def current_bundle(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
+                   seed: int = SEED) -> str:
     """The newest saved bundle for these tables and cutoff, training one if there is none."""
-    path = latest_bundle(spark, bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff))
-    return path or train_and_save(spark, data_dir, cutoff)[0]
+    path = latest_bundle(spark, _bundles(spark, data_dir, cutoff, seed))
+    return path or train_and_save(spark, data_dir, cutoff, seed)[0]
 
 
 METRIC_COLUMNS = ["rows", "train_rows", "test_rows", "positive_rate", "roc_auc",
@@ -112,7 +121,7 @@ def risk_model_training(spark: SparkSession, data_dir: str, cutoff: int = DEFAUL
 def train_risk_model(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
                      seed: int = 42) -> DataFrame:
     """Held-out probabilities of the saved model (trained on the other students)."""
-    model, _, _, meta = load_bundle(spark, current_bundle(spark, data_dir, cutoff))
+    model, _, _, meta = load_bundle(spark, current_bundle(spark, data_dir, cutoff, seed))
     frame = feature_table(spark, data_dir, cutoff)
     test = risk.group_split(frame, meta.get("seed", seed)).where(F.col("split") == "test")
     return risk.predict_probability(model, test, [*ENROLMENT_KEYS, "at_risk"])
@@ -133,7 +142,7 @@ def model_bundle(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOF
     """Reload the saved bundle, save it again, reload that copy, and check every score agrees."""
     src = current_bundle(spark, data_dir, cutoff)
     model, num_stats, cat_stats, meta = load_bundle(spark, src)
-    copy = save_bundle(spark, bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff), model,
+    copy = save_bundle(spark, _bundles(spark, data_dir, cutoff), model,
                        num_stats, cat_stats, meta)
     reloaded = load_bundle(spark, copy)[0]
     frame = feature_table(spark, data_dir, cutoff)
@@ -253,8 +262,7 @@ def learner_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOF
         stored = links.limit(0).select(*ENROLMENT_KEYS)
     else:
         stored = spark.read.parquet(table).where(F.col("batch_cutoff") == cutoff)
-        root = bundle_root(spark, _inputs_key(spark, data_dir), MODEL_NAME, cutoff)
-        if model is not None and latest_bundle(spark, root):
+        if model is not None and latest_bundle(spark, _bundles(spark, data_dir, cutoff)):
             scored = _score_profiles(spark, data_dir, stored, cutoff)
             report = (prof.risk_report(scored.drop("risk_score").join(stored, ENROLMENT_KEYS))
                       .join(scored.select(*ENROLMENT_KEYS, "risk_score"), ENROLMENT_KEYS))

@@ -27,9 +27,12 @@ def data_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
-def bundle_root(spark: SparkSession, inputs_key: str, name: str, cutoff: int) -> str:
-    """Folder holding every bundle trained from the inputs named by ``inputs_key`` at ``cutoff``."""
-    return stable_path(spark, "models", name, f"{inputs_key}-cutoff{int(cutoff)}")
+def bundle_root(spark: SparkSession, inputs_key: str, name: str, cutoff: int,
+                *settings: int) -> str:
+    """Folder of the bundles trained from the inputs named by ``inputs_key`` at ``cutoff``
+    with the same seed and forest ``settings``."""
+    return stable_path(spark, "models", name,
+                       "-".join([inputs_key, f"cutoff{int(cutoff)}", *map(str, settings)]))
 
 
 def save_bundle(spark: SparkSession, root: str, model: PipelineModel, numeric: DataFrame,

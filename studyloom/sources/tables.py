@@ -32,6 +32,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table as stored and add ``fits``: whether every value fits its declared type.
+
+    A value that does not fit becomes null instead of ending the job.
+    """
+    stored = spark.read.parquet(table_path(data_dir, name))
+    fields, fits = [], F.lit(True)
+    for f in SCHEMAS[name].fields:
+        if f.name not in stored.columns:
+            fields.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif stored.schema[f.name].dataType == f.dataType:
+            fields.append(F.col(f.name))
+        else:
+            value = F.col(f.name).try_cast(f.dataType)
+            fits = fits & (value.isNotNull() | F.col(f.name).isNull())
+            fields.append(value.alias(f.name))
+    return stored.select(*fields, fits.alias("fits"))
+
+
 def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
     """Read several tables; every one is checked before any is used."""
     missing = [n for n in names if not _exists(spark, table_path(data_dir, n))]
@@ -40,7 +59,7 @@ def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFram
     return {n: read_table(spark, data_dir, n) for n in names}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger=None):
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger=500):
     """Read a table folder (or file) as a stream of appended Parquet files."""
     path = table_path(data_dir, name)
     if not _exists(spark, path):

@@ -29,7 +29,7 @@ from .sinks import UpsertSink
 ACTIVITY_KEY = ["user_id", "subject", "session_date"]
 
 
-def _run(stream: DataFrame, sink: UpsertSink, checkpoint: str, max_files=None) -> None:
+def _run(stream: DataFrame, sink: UpsertSink, checkpoint: str) -> None:
     query = (stream.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(lambda df, batch_id: sink.write_batch(df, batch_id))

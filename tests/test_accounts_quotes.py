@@ -84,11 +84,11 @@ def test_daily_quote_is_reproducible_and_falls_back(spark):
     assert len(fb) == 50 and {r.source for r in fb} == {"fallback"}
 
 
-def test_daily_quote_numbering_paths_agree(spark, monkeypatch):
+def test_daily_quote_ignores_partitioning(spark):
     corpus = spark.createDataFrame([(f"Quote {i}", "a") for i in range(40)] + [("Quote 3", "a")],
                                    "quote string, author string")
     users = spark.createDataFrame([(i,) for i in range(30)], "user_id long")
     small = {tuple(r) for r in quotes.daily_quote(corpus, users, "2024-02-07", 1).collect()}
-    monkeypatch.setattr(quotes, "SMALL_CORPUS_ROWS", 0)
-    large = {tuple(r) for r in quotes.daily_quote(corpus, users, "2024-02-07", 1).collect()}
-    assert small == large
+    split = corpus.orderBy(F.desc("quote")).repartition(7)
+    assert small == {tuple(r) for r in quotes.daily_quote(split, users, "2024-02-07", 1).collect()}
+    assert len(small) == 30

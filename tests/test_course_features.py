@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from studyloom.operators import features
 from studyloom.plans import check_sql, courses
+from studyloom.sources.schemas import COURSE_TABLES
 
 from .compare import assert_same
 
@@ -67,3 +68,15 @@ def test_score_statistics_ignore_input_order(spark, sf001):
     other = features.assessment_features(facts.orderBy(F.rand(3)).repartition(7))
     assert {tuple(r) for r in one.collect()} == {tuple(r) for r in other.collect()}
     assert one.where("assessment_weighted_score_mean > assessment_score_max").count() == 0
+
+
+def test_values_of_a_wrong_type_are_counted(spark, odd, tmp_path):
+    for name in COURSE_TABLES:
+        table = spark.read.parquet(f"{odd}/{name}.parquet")
+        if name == "courses":      # lengths stored as longs, one of them too large for an int
+            big = F.when(F.monotonically_increasing_id() == 0, F.lit(2 ** 40))
+            table = table.coalesce(1).withColumn("module_presentation_length", F.coalesce(
+                big, F.col("module_presentation_length").cast("long")))
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = {r.table_name: r.rows_bad for r in courses.read_course_tables(spark, str(tmp_path)).collect()}
+    assert rows["courses"] == 1
