@@ -10,12 +10,14 @@ from ..operators.priorities import deduplicated_subjects
 from ..sources.tables import read_table
 from ..operators.quality import valid_items as _valid_items
 from ..operators.quality import valid_sessions as _valid_sessions
+from .ingest import all_sessions
 from .inputs import learner_inputs
 
 
-def daily_subject_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minutes per learner, subject and day: the shared input of all totals."""
-    sessions = read_table(spark, data_dir, "study_sessions")
+def daily_subject_minutes(spark: SparkSession, data_dir: str, with_timer: bool = False) -> DataFrame:
+    """Minutes per learner, subject and day; ``with_timer`` counts ingested timer sessions too."""
+    sessions = (all_sessions(spark, data_dir) if with_timer
+                else read_table(spark, data_dir, "study_sessions"))
     return activity.daily_subject_minutes(_valid_sessions(sessions))
 
 
