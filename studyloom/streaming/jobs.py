@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_CUTOFF
 from ..functions.text import squish
 from ..operators import features as feat
+from ..operators.activity import daily_subject_minutes
+from ..operators.joins import small_side
+from ..operators.timer import sessions_from_timer, timer_sessions
 from ..sources.bundles import data_key
 from ..sources.schemas import ENROLMENT_KEYS
-from ..sources.storage import stable_path
+from ..sources.storage import latest_version, stable_path, version_path, write_snapshot
 from ..sources.tables import required_present, stream_table
 from .sinks import UpsertSink
 
@@ -38,6 +41,12 @@ def _run(stream: DataFrame, sink: UpsertSink, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _run_totals(stream: DataFrame, sink: UpsertSink, checkpoint: str) -> None:
+    """Run an aggregation into its totals table and merge old batches of the table."""
+    _run(stream, sink, checkpoint)
+    sink.merge(stream.sparkSession)
+
+
 def live_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, de-duplicated sessions aggregated per learner, subject and day (streaming)."""
     sessions = stream_table(spark, data_dir, "study_sessions")
@@ -46,21 +55,69 @@ def live_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                     & F.col("subject").isNotNull() & (F.col("subject") != "")
                     & F.col("session_date").isNotNull())
              .dropDuplicates(["id"]))
-    return valid.groupBy(*ACTIVITY_KEY).agg(
-        F.sum("duration_minutes").cast("long").alias("minutes"),
-        F.count(F.lit(1)).alias("sessions"))
+    return daily_subject_minutes(valid)
 
 
 def live_activity(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Run the live activity stream over what has arrived and return the totals table."""
     base = stable_path(spark, "streams", name or f"live_activity-{data_key(data_dir)}")
     sink = UpsertSink(f"{base}/totals", ACTIVITY_KEY)
-    _run(live_activity_stream(spark, data_dir), sink, f"{base}/checkpoint")
+    _run_totals(live_activity_stream(spark, data_dir), sink, f"{base}/checkpoint")
     out = sink.read(spark)
     if out is None:
         return spark.createDataFrame([], "user_id long, subject string, session_date date, "
-                                         "minutes long, sessions long")
-    return out.select(*ACTIVITY_KEY, "minutes", "sessions")
+                                         "minutes long, sessions long, last_created_at timestamp")
+    return out.select(*ACTIVITY_KEY, "minutes", "sessions", "last_created_at")
+
+
+def _timer_totals(clicks: DataFrame) -> DataFrame:
+    """What the timer adds to each learner's subjects and days, from all of their clicks."""
+    saved = (sessions_from_timer(timer_sessions(clicks)).withColumn("subject", squish(F.col("subject")))
+             .where("subject <> ''"))
+    return daily_subject_minutes(saved)
+
+
+def live_timer_totals(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """Daily totals of logged and timer sessions, from both streams as far as they have arrived.
+
+    A late click can change or undo sessions that were counted before, so new
+    clicks are added to a stored log, and the logs of the learners they belong
+    to are replayed from it. All others keep their totals. The totals name the
+    last batch of clicks they cover: after a failure the next run replays the
+    learners of every batch since.
+    """
+    name = name or f"live_timer_totals-{data_key(data_dir)}"
+    base = stable_path(spark, "streams", name)
+    logged = live_activity(spark, data_dir, f"{name}/logged")
+    sink = UpsertSink(f"{base}/clicks", ["event_id"])
+    _run(stream_table(spark, data_dir, "timer_events"), sink, f"{base}/clicks_checkpoint")
+
+    stored = latest_version(spark, f"{base}/timer")
+    timer = spark.read.parquet(stored) if stored else None
+    covered = -1 if timer is None else timer.agg(F.max("covered")).first()[0]
+    covered = -1 if covered is None else covered
+    batches = sink.parts(spark)
+    new = [path for n, path in batches if n > covered]
+    if new:
+        learners = small_side(spark.read.parquet(*new).select("user_id").distinct())
+        clicks = spark.read.parquet(*[path for _, path in batches]).drop("_batch")
+        found = _timer_totals(clicks.join(learners, "user_id", "left_semi"))
+        if timer is not None:
+            found = found.unionByName(timer.drop("covered").join(learners, "user_id", "left_anti"))
+        timer = write_snapshot(found.withColumn("covered", F.lit(batches[-1][0])),
+                               version_path(f"{base}/timer"))
+    if timer is None:
+        timer = logged.limit(0)
+    n = lambda c: F.coalesce(c, F.lit(0))
+    timer = timer.select(*ACTIVITY_KEY, F.col("minutes").alias("timer_minutes"),
+                         F.col("sessions").alias("timer_sessions"),
+                         F.col("last_created_at").alias("last_saved_at"))
+    totals = logged.join(timer, ACTIVITY_KEY, "full").select(
+        *ACTIVITY_KEY, (n("minutes") + n("timer_minutes")).alias("minutes"),
+        (n("sessions") + n("timer_sessions")).alias("sessions"),
+        n("timer_minutes").alias("timer_minutes"), n("timer_sessions").alias("timer_sessions"),
+        F.greatest("last_created_at", "last_saved_at").alias("last_created_at"))
+    return write_snapshot(totals, version_path(f"{base}/totals"))
 
 
 def daily_clicks_stream(spark: SparkSession, data_dir: str, cutoff: int) -> DataFrame:
@@ -77,7 +134,7 @@ def streaming_click_windows(spark: SparkSession, data_dir: str, cutoff: int = DE
     base = stable_path(spark, "streams",
                        name or f"click_windows-{data_key(data_dir)}-cutoff{int(cutoff)}")
     sink = UpsertSink(f"{base}/daily", [*ENROLMENT_KEYS, "date"])
-    _run(daily_clicks_stream(spark, data_dir, cutoff), sink, f"{base}/checkpoint")
+    _run_totals(daily_clicks_stream(spark, data_dir, cutoff), sink, f"{base}/checkpoint")
     daily = sink.read(spark)
     if daily is None:
         daily = spark.createDataFrame([], "code_module string, code_presentation string, "

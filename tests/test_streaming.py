@@ -4,8 +4,11 @@ import os
 
 import pyarrow.parquet as pq
 
-from studyloom.plans import activity, courses
+from studyloom.plans import activity, check_sql, courses
 from studyloom.streaming import jobs
+from studyloom.streaming.sinks import UpsertSink
+
+from .compare import assert_same
 
 
 def _split_table(src_dir, name, dst_dir, parts):
@@ -34,7 +37,7 @@ def test_live_activity_survives_restart(spark, odd, tmp_path):
         pq.write_table(chunk, path)
     resumed = jobs.live_activity(spark, str(tmp_path), name="restart-test")
     again = jobs.live_activity(spark, str(tmp_path), name="restart-test")
-    batch = activity.daily_subject_minutes(spark, odd).drop("last_created_at")
+    batch = activity.daily_subject_minutes(spark, odd)
     assert _rows(resumed) == _rows(batch)
     assert _rows(again) == _rows(batch)
 
@@ -50,3 +53,28 @@ def test_click_windows_stream_equals_batch(spark, odd, tmp_path):
     keys = ["code_module", "code_presentation", "id_student"]
     want = courses.click_windows(spark, odd).join(courses.daily_engagement(spark, odd), keys)
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_timer_sessions_count_at_once_in_any_order(spark, odd, tmp_path):
+    clicks = _split_table(odd, "timer_events", str(tmp_path), 4)
+    logged = _split_table(odd, "study_sessions", str(tmp_path), 2)
+    # the latest clicks arrive first, so later files change sessions counted before
+    for path, chunk in clicks[2:] + logged[:1]:
+        pq.write_table(chunk, path)
+    jobs.live_timer_totals(spark, str(tmp_path), name="timer-test")
+    for path, chunk in clicks[:2] + logged[1:]:
+        pq.write_table(chunk, path)
+    got = jobs.live_timer_totals(spark, str(tmp_path), name="timer-test")
+    assert _rows(jobs.live_timer_totals(spark, str(tmp_path), name="timer-test")) == _rows(got)
+    assert_same(got, odd, check_sql("live_timer_totals"))
+
+
+def test_merged_batches_hold_the_same_table(spark, tmp_path):
+    sink = UpsertSink(str(tmp_path / "totals"), ["k"])
+    for batch in range(4):
+        sink.write_batch(spark.createDataFrame([(batch % 2, batch), (9, batch)], "k long, v long"), batch)
+    before = _rows(sink.read(spark))
+    sink.merge(spark, least=3)
+    assert len(sink.parts(spark)) == 1 and _rows(sink.read(spark)) == before == [(0, 2), (1, 3), (9, 3)]
+    sink.write_batch(spark.createDataFrame([(0, 7)], "k long, v long"), 4)
+    assert _rows(sink.read(spark)) == [(0, 7), (1, 3), (9, 3)]
