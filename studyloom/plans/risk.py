@@ -106,16 +106,47 @@ def current_bundle(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUT
 METRIC_COLUMNS = ["rows", "train_rows", "test_rows", "positive_rate", "roc_auc",
                   "average_precision", "accuracy", "precision", "recall", "f1",
                   "tn", "fp", "fn", "tp"]
+METRIC_SCHEMA = ("rows long, train_rows long, test_rows long, positive_rate double, roc_auc double, "
+                 "average_precision double, accuracy double, precision double, recall double, "
+                 "f1 double, tn long, fp long, fn long, tp long")
 
 
 def risk_model_training(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
                         seed: int = 42) -> DataFrame:
     """Train, evaluate on held-out students, save the bundle; one row of hold-out results."""
     meta = train_and_save(spark, data_dir, cutoff, seed)[1]
-    schema = ("rows long, train_rows long, test_rows long, positive_rate double, roc_auc double, "
-              "average_precision double, accuracy double, precision double, recall double, "
-              "f1 double, tn long, fp long, fn long, tp long")
-    return spark.createDataFrame([tuple(meta[c] for c in METRIC_COLUMNS)], schema)
+    return spark.createDataFrame([tuple(meta[c] for c in METRIC_COLUMNS)], METRIC_SCHEMA)
+
+
+def risk_backtest(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF, seed: int = SEED,
+                  trees: int = TREES) -> DataFrame:
+    """How well the model foresees each term when trained on the terms before it.
+
+    Students of the tested term are left out of its training. The metrics are
+    null where the earlier terms lack one of the two classes.
+    """
+    frame = feature_table(spark, data_dir, cutoff)
+    numeric = numeric_features(frame)
+    term = F.col("code_presentation")
+    terms = sorted((r[0] for r in frame.select(term).distinct().collect()), key=str.encode)
+    rows = []
+    for name in terms[1:]:
+        test = frame.where(term == name)
+        train = (frame.where(term < name)
+                 .join(test.select("id_student").distinct(), "id_student", "left_anti"))
+        sides = [side.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("at_risk") == 1).alias("positives"))
+                 .first() for side in (train, test)]
+        found = dict.fromkeys(METRIC_COLUMNS)
+        if 0 < sides[0]["positives"] < sides[0]["rows"]:
+            model = risk.fit_risk_model(train, numeric, CATEGORICAL_FEATURES, trees, DEPTH, MIN_LEAF, seed)[0]
+            scored = write_snapshot(risk.predict_probability(model, test, [*ENROLMENT_KEYS, "at_risk"]),
+                                    new_path(spark, "scores", "backtest"))
+            found |= (risk.classification_metrics(scored).first().asDict()
+                      | risk.ranking_metrics(scored).first().asDict())
+        found |= {"train_rows": sides[0]["rows"], "test_rows": sides[1]["rows"],
+                  "positive_rate": sides[1]["positives"] / sides[1]["rows"]}
+        rows.append((name, *[found[c] for c in METRIC_COLUMNS[1:]]))
+    return spark.createDataFrame(rows, "code_presentation string, " + METRIC_SCHEMA.partition(", ")[2])
 
 
 def train_risk_model(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
@@ -200,6 +231,23 @@ def upsert_risk_profiles(spark: SparkSession, data_dir: str, cutoffs=(30, 60)) -
     return write_snapshot(table, new_path(spark, "tables", PROFILE_TABLE + "_history"))
 
 
+def risk_profile_history(spark: SparkSession, data_dir: str, cutoffs=(30, 60, 90, 120)) -> DataFrame:
+    """Refresh the profiles at each cutoff in turn; how often each stored profile changed.
+
+    The table is written after every refresh, and rejected profiles are put
+    aside with their reason and cutoff. A rejected profile leaves the stored
+    one as it was.
+    """
+    root, run, table = new_path(spark, "tables", PROFILE_TABLE + "_history"), new_path(spark, "staging"), None
+    for cutoff in cutoffs:
+        checked = write_snapshot(built_profiles(spark, data_dir, cutoff), f"{run}/cutoff={int(cutoff)}")
+        valid = checked.where(F.col("reject_reason").isNull())
+        table = write_snapshot(prof.upsert_with_history(table, valid, cutoff), version_path(root))
+        (checked.where(F.col("reject_reason").isNotNull()).withColumn("cutoff", F.lit(int(cutoff)))
+         .write.parquet(new_path(spark, "quarantine", PROFILE_TABLE)))
+    return table
+
+
 def all_profiles(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Every profile, valid or not, written once and read back, so later steps start
     from a short plan instead of re-deriving every feature."""
