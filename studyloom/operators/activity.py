@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, date_lit, month_start, week_start
 from ..functions.text import capitalise_first
+from .joins import small_side
 
 # Level titles by experience points reached this month (threshold, title),
 # highest threshold first.
@@ -46,6 +47,29 @@ def daily_subject_minutes(valid_sessions: DataFrame) -> DataFrame:
                  F.max("created_at").alias("last_created_at")))
 
 
+ROLLUP_KEY = ["user_id", "subject", "session_date"]
+
+
+def refresh_daily_minutes(totals: DataFrame, valid_sessions: DataFrame, touched: DataFrame) -> DataFrame:
+    """``totals`` with those named by ``touched`` summed afresh from the changed sessions.
+
+    ``touched`` holds keys of totals; one whose sessions are all gone disappears.
+    """
+    touched = small_side(touched.select(*ROLLUP_KEY).distinct())
+    fresh = daily_subject_minutes(valid_sessions.join(touched, ROLLUP_KEY, "left_semi"))
+    return totals.join(touched, ROLLUP_KEY, "left_anti").select(*fresh.columns).unionByName(fresh)
+
+
+def totals_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Minutes and sessions of every daily total on both sides, 0 where a side has none."""
+    n = lambda name: F.coalesce(name, F.lit(0)).cast("long")
+    old = before.select(*ROLLUP_KEY, F.col("minutes").alias("minutes_before"),
+                        F.col("sessions").alias("sessions_before"))
+    new = after.select(*ROLLUP_KEY, "minutes", "sessions")
+    return old.join(new, ROLLUP_KEY, "full").select(*ROLLUP_KEY, *[
+        n(c).alias(c) for c in ("minutes_before", "sessions_before", "minutes", "sessions")])
+
+
 def _with_learners(learner_ids: DataFrame, totals: DataFrame, zero_cols: list[str]) -> DataFrame:
     out = learner_ids.join(totals, "user_id", "left")
     return out.fillna(0, subset=zero_cols)

@@ -5,7 +5,8 @@ column per learner with ``collect_list`` of structs, sorted by its position.
 Each list is bounded per learner: seven days, ten sessions, eight items, five
 priorities, three forced entries, a week of plan days, and one entry per
 subject the learner has. All parts are keyed by ``user_id`` and joined to the
-learner list, so the joins share one hash partitioning of ``user_id``.
+learner list, so the joins share one hash partitioning of ``user_id``. What
+several parts read (sessions, their daily rollup, chapters) is written first.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ def _empty_if_null(col: str) -> Column:
 def build_dashboard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                     budget: int = 120, horizon_days: int = 7) -> DataFrame:
     p = planning_inputs(spark, data_dir, as_of)
+    p.store_shared()
     li = p.learner
     rollup = li.rollup
     ids = li.learner_ids

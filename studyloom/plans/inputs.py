@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import activity, planning, priorities, quality, scans
+from ..sources.storage import new_path, write_snapshot
 from ..sources.tables import read_table
 
 
@@ -86,6 +87,13 @@ class PlanningInputs:
     def chapter_state(self) -> DataFrame:
         return planning.chapter_state(self.upcoming, self.subject_totals, self.progress)
 
+    def store_shared(self) -> None:
+        """Write the inputs that many rankings share, so that a run derives each only once."""
+        for owner, name in ((self.learner, "valid_sessions"), (self.learner, "learner_ids"),
+                            (self.learner, "rollup"), (self, "upcoming"), (self, "chapter_state")):
+            made = getattr(owner, name)
+            setattr(owner, name, write_snapshot(made, new_path(made.sparkSession, "staging", name)))
+
 
 def planning_inputs(spark: SparkSession, data_dir: str, as_of, item_limit: int = 8) -> PlanningInputs:
     return PlanningInputs(learner_inputs(spark, data_dir),

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import maintenance, quality, scans
+from ..operators import activity, maintenance, quality, scans
 from ..sources.schemas import LEARNER_TABLES
 from ..sources.storage import new_path, write_snapshot
 from ..sources.tables import read_table, read_tables
@@ -104,3 +104,33 @@ def upsert_chapter_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = cleaned.where(F.col("reject_reason").isNull())
     table = maintenance.apply_progress_saves(None, changes)
     return write_snapshot(table, new_path(spark, "tables", "study_chapter_progress"))
+
+
+SESSION_KEY = ["user_id", "id"]
+SESSION_EDITS = ["subject", "duration_minutes", "session_date"]
+
+
+def refresh_activity(spark: SparkSession, sessions: DataFrame, edits: DataFrame, deleted: DataFrame,
+                     totals: DataFrame | None = None) -> DataFrame:
+    """Apply edits and deletions of sessions and bring the daily totals up to date.
+
+    ``edits`` holds ``user_id, id``, the final values of the edited columns (null
+    keeps a value) and ``change_seq``; ``deleted`` holds ``user_id, id``.
+    ``totals`` are the stored totals of ``sessions``, summed here if absent. The
+    changed sessions and the refreshed totals are written to new snapshots; only
+    totals that a change touches are summed again. Returns every total before
+    and after.
+    """
+    if totals is None:
+        totals = write_snapshot(activity.daily_subject_minutes(quality.valid_sessions(sessions)),
+                                new_path(spark, "tables", "daily_subject_minutes"))
+    kept = maintenance.delete_keys(sessions, deleted, SESSION_KEY)
+    changed = write_snapshot(maintenance.apply_changes(kept, edits, SESSION_KEY, SESSION_EDITS),
+                             new_path(spark, "tables", "study_sessions"))
+    before, after = quality.valid_sessions(sessions), quality.valid_sessions(changed)
+    ids = edits.select(*SESSION_KEY).unionByName(deleted.select(*SESSION_KEY)).distinct()
+    touched = (before.join(ids, SESSION_KEY, "left_semi").select(*activity.ROLLUP_KEY)
+               .unionByName(after.join(ids, SESSION_KEY, "left_semi").select(*activity.ROLLUP_KEY)))
+    refreshed = write_snapshot(activity.refresh_daily_minutes(totals, after, touched),
+                               new_path(spark, "tables", "daily_subject_minutes"))
+    return activity.totals_before_and_after(totals, refreshed)

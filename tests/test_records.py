@@ -1,4 +1,7 @@
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from studyloom.plans import check_sql, records
 
@@ -50,3 +53,21 @@ def test_upserts_are_idempotent(spark, odd):
     once = maintenance.upsert(None, changes, *args)
     twice = maintenance.upsert(once, changes, *args)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_refreshed_totals_equal_those_of_the_changed_table(spark):
+    day = lambda n: datetime.date(2024, 1, n)
+    rows = [(1, 7, "Art", 20, day(1)), (2, 7, "Art", 30, day(1)), (3, 7, "Law", 0, day(1)),
+            (4, 8, "Art", 15, day(2)), (4, 8, "Art", 15, day(2)), (5, 8, "Law", 10, day(2)),
+            (6, None, "Art", 10, day(2))]
+    sessions = spark.createDataFrame(
+        rows, "id long, user_id long, subject string, duration_minutes int, session_date date"
+    ).withColumn("created_at", F.lit(datetime.datetime(2024, 1, 3)))
+    edits = spark.createDataFrame(
+        [(7, 2, None, None, day(2), 1), (7, 3, None, 5, None, 1), (8, 4, None, 30, None, 1)],
+        "user_id long, id long, subject string, duration_minutes int, session_date date, change_seq int")
+    deleted = spark.createDataFrame([(8, 5), (7, 5)], "user_id long, id long")
+    found = records.refresh_activity(spark, sessions, edits, deleted)
+    assert {tuple(r) for r in found.collect()} == {
+        (7, "Art", day(1), 50, 2, 20, 1), (7, "Art", day(2), 0, 0, 30, 1), (7, "Law", day(1), 0, 0, 5, 1),
+        (8, "Art", day(2), 15, 1, 30, 1), (8, "Law", day(2), 10, 1, 0, 0)}

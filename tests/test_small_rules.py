@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.text import squish, utrim
 from studyloom.operators import activity, planning, scans
-from studyloom.plans import dashboard
+from studyloom.plans import activity as activity_jobs
+from studyloom.plans import dashboard, rankings
 
 AS_OF = dt.date(2024, 2, 7)
 
@@ -81,3 +82,13 @@ def test_confidence_only_save_marks_studying_and_keeps_minutes(spark):
     assert (after.confidence_level, after.progress_status, after.is_finished) == (4, "studying", False)
     assert (after.past_study_minutes, after.estimated_total_minutes, after.difficulty) == (40, 70, 3)
     assert (after.id, after.created_at, after.updated_at) == (1, t0, t1)
+
+
+def test_dashboard_parts_equal_their_own_jobs(spark, odd):
+    doc = dashboard.build_dashboard(spark, odd)
+    part = lambda name: sorted(
+        (r[0], *r[1]) for r in doc.select("user_id", F.explode(name)).collect())
+    own = lambda df, *columns: sorted(map(tuple, df.select("user_id", *columns).collect()))
+    assert part("top_priorities") == own(rankings.top_priorities(spark, odd), "source", "title", "score")
+    assert part("weekly_activity") == own(activity_jobs.weekly_activity(spark, odd), "day", "weekday", "minutes")
+    assert part("subject_breakdown") == own(activity_jobs.subject_breakdown(spark, odd), "subject", "total_minutes")
