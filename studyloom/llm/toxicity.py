@@ -73,6 +73,13 @@ def _sizes(words: list[str]) -> np.ndarray:
     return np.sqrt(sum(np.maximum(n - a - b, 0) * DECAY ** (2 * (a + b - 2)) for a, b in GAPS) + 1e-9)
 
 
+def _profile(word: str, fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of a word's letter triples and their values, which the word's length evens out."""
+    found = [(code[code > 0], decay) for decay, code in _triples([word], len(word), fold)]
+    value = np.repeat([decay for _, decay in found], [len(code) for code, _ in found])
+    return np.concatenate([code for code, _ in found]), value / _sizes([word])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A weight for each letter triple, and how a text's worst words map to a probability."""
@@ -124,20 +131,19 @@ def _machine(words: list[str], texts: np.ndarray, fold: np.ndarray, landmarks: i
     pick = np.random.default_rng(7)
     chosen = np.concatenate([pick.permutation(np.flatnonzero(toxic == side))[:landmarks // 2]
                              for side in (True, False)])
-    tables = np.zeros((len(chosen), LETTERS ** 3), np.float32)
-    marks = [words[i] for i in chosen]
-    for at, width in _widths(marks):
-        some = [marks[i] for i in at]
-        for decay, code in _triples(some, width, fold):
-            np.add.at(tables, (at[:, None], code), decay)
-    tables[:, 0] = 0
-    tables /= _sizes(marks)[:, None]
+    # an even draw may miss the causes of most texts, so these are added
+    most = np.argsort(-texts, kind="stable")[:landmarks // 4]
+    chosen = np.union1d(chosen, most[toxic[most]])
+    marks = [_profile(words[i], fold) for i in chosen]
+    table = np.zeros(LETTERS ** 3, np.float32)      # of one landmark at a time
     alike = np.zeros((len(words), len(marks)))
     for at, width in _widths(words):
         some = [words[i] for i in at]
         codes = list(_triples(some, width, fold))
-        for k, table in enumerate(tables):
-            alike[at, k] = sum(decay * table[code].sum(axis=1) for decay, code in codes)
+        for k, (code, value) in enumerate(marks):
+            np.add.at(table, code, value)
+            alike[at, k] = sum(decay * table[c].sum(axis=1) for decay, c in codes)
+            table[code] = 0
         alike[at] /= _sizes(some)[:, None]
     values, vectors = np.linalg.eigh((alike[chosen] + alike[chosen].T) / 2)
     sound = values > 1e-6 * values.max()
@@ -153,11 +159,14 @@ def _machine(words: list[str], texts: np.ndarray, fold: np.ndarray, landmarks: i
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    return ((root @ w[:-1]) @ tables).astype(np.float32), float(w[-1])
+    weights = np.zeros(LETTERS ** 3)
+    for share, (code, value) in zip(root @ w[:-1], marks):
+        np.add.at(weights, code, share * value)
+    return weights.astype(np.float32), float(w[-1])
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column | None = None,
-                         rows: int = 4000, landmarks: int = 160) -> ToxicityModel:
+                         rows: int = 4000, landmarks: int = 240) -> ToxicityModel:
     """Fit the model on at most ``rows`` documents whose ``toxic`` label may be learned from.
 
     Without labels of both kinds the model gives every text the same low score.

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -141,6 +142,19 @@ def test_toxic_words_are_met_with_inserted_letters(spark, odd_docs, no_docs, no_
     assert toxicity.toxicity_scores(no_docs, model).count() == 0
 
 
+def test_the_cause_of_most_toxic_texts_is_learned_among_many_rare_ones():
+    pick = random.Random(5)
+    # made-up words: rare causes of one text each, eight frequent causes, and clean words
+    rare, clean = ({"".join(pick.choices(letters, k=7)) for _ in range(600)} for letters in ("abcdefg", "hijklmn"))
+    often = [a + b + a + b + a + a for a, b in ("op", "qr", "st", "uv", "wx", "yz", "01", "23")]
+    words = [*sorted(rare), *often, *sorted(clean)]
+    texts = np.array([1] * len(rare) + [50] * len(often) + [0] * len(clean))
+    fold = toxicity._fold(Counter("".join(words)))
+    model = toxicity.ToxicityModel(fold, *toxicity._machine(words, texts, fold, 240))
+    assert (model.words(often) > model.bias + 0.1).all()      # the bias is what unknown letters score
+    assert (model.words(sorted(clean)) < 0).all()
+
+
 def plain_repeats(words):
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
     return len({i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)})
