@@ -28,6 +28,7 @@ CAPITALS = bytes(range(65, 91))
 MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 DIGITS = b"0123456789"
 N_FEATURES = 10
+CHAIN = 40      # lines of a training text that are fitted as one chain
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -147,31 +148,38 @@ def _fit(texts: list[np.ndarray], labels: list[np.ndarray], steps: int = 100) ->
     return LineModel(emit, step)
 
 
-def train_line_model(docs: DataFrame, labels: DataFrame, rows: int = 2000,
-                     most_lines: int = 40) -> LineModel:
+def _chains(rows: np.ndarray) -> list[np.ndarray]:
+    """Cut the lines of a text into consecutive chains, which keeps the padded arrays small."""
+    return [rows[i:i + CHAIN] for i in range(0, len(rows), CHAIN)]
+
+
+def train_line_model(docs: DataFrame, labels: DataFrame, rows: int = 2000) -> LineModel:
     """Fit the line model on at most ``rows`` documents with a quality label.
 
     Lines have no labels of their own: those of good documents count as
     content and those of poor ones as boilerplate at first. Poor documents also
     hold sound lines, so a second fit takes the first one's labels for them.
-    Of a training document, ``most_lines`` lines at most are learned from.
+    All lines of a training document are learned from.
     Without labels of both kinds every line counts as content.
     """
     sample = labelled_sample(docs, labels, "quality", rows)
 
     def features(texts):
-        return {"x": [line_features((t or "").encode().split(b"\n"))[0][:most_lines]
-                      .ravel().tolist() for t in texts]}
+        return {"x": [line_features((t or "").encode().split(b"\n"))[0].tobytes() for t in texts]}
 
-    found = map_texts(sample, ["doc_id", "label"], "text", "x array<double>", features)
-    found = [(r["label"], np.array(r["x"]).reshape(-1, N_FEATURES))
+    found = map_texts(sample, ["doc_id", "label"], "text", "x binary", features)
+    found = [(r["label"], np.frombuffer(r["x"]).reshape(-1, N_FEATURES))
              for r in found.orderBy("doc_id").toLocalIterator() if r["x"]]
     if len({label for label, _ in found}) < 2:
         return LineModel(np.outer(np.eye(N_FEATURES - 1)[0], [-1.0, 1.0]), np.zeros((2, 2)))
-    texts = [x for _, x in found]
-    model = _fit(texts, [np.full(len(x), label) for label, x in found])
-    return _fit(texts, [np.ones(len(x), int) if label else model.content(x).astype(int)
-                        for label, x in found])
+    texts = [chain for _, x in found for chain in _chains(x)]
+
+    def fit(lines):
+        return _fit(texts, [chain for labels in lines for chain in _chains(labels)])
+
+    model = fit([np.full(len(x), label) for label, x in found])
+    return fit([np.ones(len(x), int) if label else model.content(x).astype(int)
+                for label, x in found])
 
 
 def judge_text(text: str | None, model: LineModel) -> tuple:

@@ -180,6 +180,18 @@ def test_quality_rules_reject_symbol_lines_and_keep_prose(spark, odd_docs, no_do
     assert quality_rules.quality_rules(no_docs, model).count() == 0
 
 
+def test_boilerplate_late_in_long_texts_is_learned(spark):
+    # deliberately corrupted text: poor documents end in lines of symbols
+    tail = "\n".join(["## $$ river ** stone %% &&"] * 60)
+    docs = [(i, "\n".join(prose(50 * i + k, 8) for k in range(45)) + ("" if i % 2 else "\n" + tail))
+            for i in range(40)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    model = quality_rules.train_line_model(docs, labels)
+    assert model.content_share(quality_rules.line_features(tail.encode().split(b"\n"))[0]) < 0.1
+    assert model.content_share(quality_rules.line_features([prose(k, 8).encode() for k in range(9)])[0]) > 0.9
+
+
 def test_viterbi_finds_the_best_of_all_label_sequences():
     pick = np.random.default_rng(3)
     model = quality_rules.LineModel(pick.normal(size=(9, 2)), pick.normal(size=(2, 2)))
