@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .batches import CHARS_PER_CALL, map_texts, slices
-from .samples import labelled_sample
 
 ORDER = 4
 CLASSES = 64
@@ -145,13 +144,12 @@ def _discount(counts: np.ndarray) -> float:
     return float(once / (once + 2 * twice)) if once and twice else 0.5
 
 
-def train_language_model(docs: DataFrame, learn: Column | None = None,
-                         check_rows: int = 2000) -> LanguageModel:
+def train_language_model(docs: DataFrame, learn: Column | None = None) -> LanguageModel:
     """Count all documents that have a ``lang`` and may be learned from, and smooth the counts.
 
-    At most ``check_rows`` of the documents set the limit beyond which a text is held
-    to fit no language: the cross-entropy that one in a hundred of a language's
-    own texts exceeds, and a tenth more.
+    All these documents also set the limit beyond which a text is held to fit no
+    language: the cross-entropy that one in a hundred of a language's own texts
+    exceeds, and a tenth more.
     """
     taught = docs.where("lang is not null")
     taught = taught if learn is None else taught.where(learn)
@@ -165,20 +163,16 @@ def train_language_model(docs: DataFrame, learn: Column | None = None,
              for _, mine in counts.groupby("lang")]
     known, back, shorter = (np.stack(x, axis=1).astype(np.float32) for x in zip(*parts))
     model = LanguageModel(names, every, known, back, shorter)
-    number = {name: i for i, name in enumerate(names)}
 
     def own(texts):
         found = [model.entropies(t) for t in texts]
         return {"e": [None if e is None else e.tolist() for e in found]}
 
-    sample = labelled_sample(
-        taught, taught.select("doc_id", F.lit(1).alias("taught")), "taught", check_rows,
-        keep=("lang",))
-    seen: list[list[float]] = [[] for _ in names]
-    for row in map_texts(sample, ["lang"], "text", "e array<double>", own).toLocalIterator():
-        if row["e"]:
-            seen[number[row["lang"]]].append(row["e"][number[row["lang"]]])
-    limits = np.array([1.1 * np.quantile(x, 0.99) if x else np.inf for x in seen])
+    place = F.array_position(F.lit(names), F.col("lang")).cast("int")
+    seen = (map_texts(taught, ["lang"], "text", "e array<double>", own).where("e is not null")
+            .groupBy("lang").agg(F.percentile_approx(F.get("e", place - 1), 0.99).alias("most")))
+    most = {r["lang"]: r["most"] for r in seen.toLocalIterator()}
+    limits = np.array([1.1 * most[name] for name in names])
     return LanguageModel(names, every, known, back, shorter, limits)
 
 

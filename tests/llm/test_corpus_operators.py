@@ -222,6 +222,15 @@ def test_languages_are_told_apart_and_probabilities_add_up(spark, odd_docs, no_d
     assert {r.lang_pred for r in language_id.identify_languages(odd_docs, none).collect()} == {"und"}
 
 
+def test_a_rare_language_has_a_limit_too(spark):
+    docs = [(i, "tar mel kor sun vi", "aa") for i in range(6000)]
+    docs += [(6010, "ösch lix quo jyp ew", "bb")]
+    model = language_id.train_language_model(spark.createDataFrame(docs, "doc_id long, text string, lang string"))
+    assert np.isfinite(model.limits).all()
+    assert model.judge("ösch lix quo jyp ew")[::2] == ("bb", True)
+    assert model.judge("ösch zzgh wwpf ddbn ccfg hhqz")[::2] == ("bb", False)
+
+
 def test_archives_give_back_every_page(spark):
     page = "<p>" + "same words " * 20
     rows = [(i, f"http://x.org/{i} é", f"<p>{prose(i)}\r\n\r\n{i}") for i in range(30)]
