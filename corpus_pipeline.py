@@ -42,16 +42,33 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return judged.where("predicted = 1").select("row.*")
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each whole row with a number of its own, since ids may be missing or shared.
+
+    The rows are stored, so that they have the same numbers each time they are read.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    return write_snapshot(rows, new_path(spark, "numbered"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; rows without an id all stay."""
-    groups = simhash.simhash_groups(docs, SHINGLE_WORDS, MAX_BITS)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep one document of each group: the one with the smallest id, if any has one."""
+    rows = _numbered(spark, docs)
+    groups = simhash.simhash_groups(rows.select("number", "row.text"), SHINGLE_WORDS, MAX_BITS,
+                                    id_column="number")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number"))
+    kept = (groups.select(F.col("doc_id").alias("number"), "component_id")
+            .join(rows.select("number", "row.doc_id"), "number")
+            .groupBy("component_id").agg(first.alias("first")).select("first.number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    leaks = decontaminate.find_leaks(docs, table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    rows = _numbered(spark, docs)
+    leaks = decontaminate.find_leaks(rows.select(F.col("number").alias("doc_id"), "row.text"),
+                                     table(spark, data_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
