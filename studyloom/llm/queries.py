@@ -10,6 +10,7 @@ from . import (
     html_text,
     language_id,
     mixing,
+    ngram_join,
     quality_neighbours,
     quality_rules,
     simhash,
@@ -102,3 +103,8 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mix: documents by epoch, with languages at their target weights."""
     return mixing.mix_sources(table(spark, data_dir, "documents"), mix_levels(),
                               {"language": LANGUAGE_WEIGHTS})
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return ngram_join.jaccard_groups(table(spark, data_dir, "documents"))
