@@ -11,13 +11,12 @@ from .. import DEFAULT_CUTOFF
 from ..operators import features as feat
 from ..sources.schemas import COURSE_TABLES
 from ..sources.storage import latest_version, stable_path, version_path, write_snapshot
-from ..sources.tables import fingerprint, read_checked, read_tables, required_present
+from ..sources.tables import check_present, fingerprint, read_checked, read_valid, required_present
 
 
 def course_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The seven course tables with declared schemas, rows breaking promises removed."""
-    raw = read_tables(spark, data_dir, COURSE_TABLES)
-    return {name: df.where(required_present(name)) for name, df in raw.items()}
+    return read_valid(spark, data_dir, COURSE_TABLES)
 
 
 def read_course_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def read_course_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is grouped on all its columns once (identical rows merge,
     map-side first); the three counts come from that one aggregation.
     """
-    read_tables(spark, data_dir, COURSE_TABLES)      # fails if one is missing
+    check_present(spark, data_dir, COURSE_TABLES)
     parts = []
     for name in COURSE_TABLES:
         df = read_checked(spark, data_dir, name)

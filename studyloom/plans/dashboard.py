@@ -19,7 +19,7 @@ from ..operators import activity, planning, priorities
 from ..sources.schemas import ENROLMENT_KEYS
 from ..sources.storage import new_path
 from .inputs import planning_inputs
-from .risk import learner_risk
+from .risk import learner_risk, prepare_learner_risk
 
 
 def _nest(df: DataFrame, name: str, order: list[str], fields: list[str]) -> DataFrame:
@@ -70,6 +70,7 @@ def build_dashboard(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
         priorities.chapter_priorities(state, as_of)), "top_priorities", ["rank"],
         ["source", "title", "score"])
     doc = summary
+    prepare_learner_risk(spark, data_dir)
     risk = learner_risk(spark, data_dir).select(
         "user_id", F.struct("status", *ENROLMENT_KEYS, "risk_score", "risk_label", "probability",
                             "drivers").alias("risk"))

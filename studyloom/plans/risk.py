@@ -302,6 +302,7 @@ def learner_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOF
     and without a saved model those with a profile have ``missing_model``.
     """
     links = read_table(spark, data_dir, "learner_enrolments")
+    linked = links.where("user_id is not null").select(*ENROLMENT_KEYS).distinct()
     owners = [read_table(spark, data_dir, t) for t in
               ("study_sessions", "academic_items", "study_subjects")]
     table = latest_version(spark, _profile_root(spark, data_dir))
@@ -309,7 +310,8 @@ def learner_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOF
     if table is None:
         stored = links.limit(0).select(*ENROLMENT_KEYS)
     else:
-        stored = spark.read.parquet(table).where(F.col("batch_cutoff") == cutoff)
+        stored = (spark.read.parquet(table).where(F.col("batch_cutoff") == cutoff)
+                  .join(linked, ENROLMENT_KEYS, "left_semi"))
         if model is not None and latest_bundle(spark, _bundles(spark, data_dir, cutoff)):
             scored = _score_profiles(spark, data_dir, stored, cutoff)
             report = (prof.risk_report(scored.drop("risk_score").join(stored, ENROLMENT_KEYS))
@@ -317,6 +319,13 @@ def learner_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOF
     return prof.learner_risk(learners(links, *owners), links, stored.select(*ENROLMENT_KEYS), report)
 
 
+def prepare_learner_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> None:
+    """Store the profile table and the model that ``learner_risk`` reads, where there are none yet."""
+    if latest_version(spark, _profile_root(spark, data_dir)) is None:
+        risk_profile_refresh(spark, data_dir, cutoff)
+    current_bundle(spark, data_dir, cutoff)
+
+
 def dashboard_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
                    model: str | None = MODEL_NAME) -> DataFrame:
     """The risk part of every learner's dashboard, after a refresh of the profile table."""

@@ -51,11 +51,16 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.select(*fields, fits.alias("fits"))
 
 
-def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
-    """Read several tables; every one is checked before any is used."""
+def check_present(spark: SparkSession, data_dir: str, names) -> None:
+    """Fail if any of the tables is missing, before one is used."""
     missing = [n for n in names if not _exists(spark, table_path(data_dir, n))]
     if missing:
         raise FileNotFoundError(f"missing tables under {data_dir}: {', '.join(missing)}")
+
+
+def read_tables(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
+    """Read several tables; every one is checked before any is used."""
+    check_present(spark, data_dir, names)
     return {n: read_table(spark, data_dir, n) for n in names}
 
 
@@ -89,9 +94,15 @@ def required_present(name: str):
     return cond
 
 
-def read_valid(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a course table keeping only rows that satisfy its non-null promises."""
-    return read_table(spark, data_dir, name).where(required_present(name))
+def read_valid(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
+    """Read several tables, leaving out rows that lack a value or hold one of the wrong type.
+
+    Columns stored with their declared type are read as they are, so filters on
+    them still reach the scan.
+    """
+    check_present(spark, data_dir, names)
+    return {name: read_checked(spark, data_dir, name).where(required_present(name) & F.col("fits")).drop("fits")
+            for name in names}
 
 
 def fingerprint(spark: SparkSession, data_dir: str, names, *extra) -> str:

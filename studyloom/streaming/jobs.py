@@ -106,6 +106,7 @@ def live_timer_totals(spark: SparkSession, data_dir: str, name: str | None = Non
             found = found.unionByName(timer.drop("covered").join(learners, "user_id", "left_anti"))
         timer = write_snapshot(found.withColumn("covered", F.lit(batches[-1][0])),
                                version_path(f"{base}/timer"))
+        sink.merge(spark)
     if timer is None:
         timer = logged.limit(0)
     n = lambda c: F.coalesce(c, F.lit(0))
