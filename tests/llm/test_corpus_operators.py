@@ -289,6 +289,28 @@ def test_main_text_of_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+LONG = prose(3)
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<div class='content-sidebar-wrap'><article><p>{LONG}</p></article></div>", LONG),
+    (f"<div class='layout has-sidebar'><div><p>{LONG}</p></div><div class=sidebar>Links</div></div>", LONG),
+    (f"<form><nav>Menu</nav><div><p>{LONG}</p></div></form>", LONG),
+    (f"<form><div class=popup><article><p>{LONG}</p></article></div></form>", LONG),
+    (f"<article><p>{LONG}</p><p class='share-price'>Up by 3.</p></article>", f"{LONG}\nUp by 3."),
+    (f"<div><p>{LONG}</p><div class=ad>Buy</div><p>So.</p><p>It.</p><p>Ends.</p></div>", f"{LONG}\nSo.\nIt.\nEnds."),
+    (f"<aside><article><p>{prose(4)}</p></article></aside><article><p>{LONG}</p></article>", LONG)])
+def test_articles_are_kept_whatever_they_lie_in(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_the_window_leaves_out_menus_that_no_name_gives_away():
+    links = "".join(f"<div><a href=/{i}>A menu entry of some length {i}</a></div>" for i in range(9))
+    page = f"<div>{links}</div><div><h1>Title</h1><p>{LONG}</p><p>{prose(5)}</p></div>" \
+           f"<div>{links}</div><div><div>All rights</div></div>"
+    assert html_text.main_text(page) == f"Title\n{LONG}\n{prose(5)}"
+
+
 def test_extraction_keeps_all_rows(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", "<p>x"), (None, None, "<" * 20_000)],
                                   "page_id long, url string, html string")
