@@ -12,18 +12,17 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.storage import new_path, write_snapshot
-from .batches import slices
+from .batches import map_texts
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.8
 # Characters of benchmark text searched for in one pass over the documents.
 PASS_CHARS = 16_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
+LEAKS = "array<struct<item_id: bigint, coverage: double>>"
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
@@ -72,7 +71,7 @@ class Seeds:
         coded = [np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words])
                  for _, words in texts]
         self.ids = [item for item, _ in texts]
-        self.sizes = [len(c) for c in coded]
+        self.sizes = np.array([len(c) for c in coded], np.int64)
         self.tables = []      # items shorter than a seed must match as a whole
         for k in sorted({min(min_words, len(c)) for c in coded}):
             mine = [(n, rolling(c, k)) for n, c in enumerate(coded) if min(min_words, len(c)) == k]
@@ -101,66 +100,64 @@ class Seeds:
                 continue
             i = np.repeat(at, n)
             hit = np.arange(len(i)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
-            for one in np.unique(item[hit]):
-                mine = item[hit] == one
-                size = self.sizes[one]
-                # seeds cover too little of the item in most texts: no tiling needed
-                if len(np.unique(place[hit][mine])) * k < min_coverage * size:
-                    continue
-                share = tile(i[mine], place[hit][mine], k, size) / size
+            mine = np.lexsort((place[hit], item[hit]))      # hits of an item side by side
+            i, j, one = i[mine], place[hit][mine], item[hit][mine]
+            first = np.flatnonzero(np.r_[True, one[1:] != one[:-1]])
+            places = np.add.reduceat(np.r_[True, (j[1:] != j[:-1]) | (one[1:] != one[:-1])].astype(int), first)
+            # seeds cover too little of the item in most texts: no tiling needed
+            for at in np.flatnonzero(places * k >= min_coverage * self.sizes[one[first]]):
+                end = first[at + 1] if at + 1 < len(first) else len(one)
+                size = int(self.sizes[one[first[at]]])
+                share = tile(i[first[at]:end], j[first[at]:end], k, size) / size
                 if share >= min_coverage:
-                    found.append((self.ids[one], share))
+                    found.append((self.ids[one[first[at]]], share))
         return found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = SEED_WORDS,
-               min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Return ``doc_id, item_id, coverage`` for every document and item it leaks.
-
-    The benchmark goes to all executors; a large one is cut into parts of about
-    16 million characters, each with its own pass over the documents. Null and
-    empty texts leak nothing and are not leaked.
-    """
+def _judged(docs: DataFrame, benchmark: DataFrame, min_words: int, min_coverage: float, keep) -> DataFrame:
+    """Each row's columns ``keep`` as the struct ``row``, beside the leaks of its text."""
     items = benchmark.where("item_id is not null and length(text) > 0").select("item_id", "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, math.ceil(chars / PASS_CHARS))
-    schema = "doc_id long, item_id long, coverage double"
-    found = None
+    rows = docs.select(F.struct(*keep).alias("row"), "text")
+    found = []
     for part in range(parts):
         mine = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
         seeds = docs.sparkSession.sparkContext.broadcast(
             Seeds([tuple(r) for r in mine.orderBy("item_id").toLocalIterator()], min_words))
 
-        def search(batches, seeds=seeds):
-            for batch in batches:
-                ids, texts = batch.column(0).to_pylist(), batch.column(1)
-                rows = []
-                for a, b in slices([len(t) if t else 0 for t in texts.to_pylist()]):
-                    for doc, text in zip(ids[a:b], texts.slice(a, b - a).to_pylist()):
-                        rows += [(doc, *leak) for leak in seeds.value.leaks(text, min_coverage)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (
-                            pa.int64(), pa.int64(), pa.float64()))],
-                        names=["doc_id", "item_id", "coverage"])
+        def search(texts, seeds=seeds, name=f"leaks_{part}"):
+            leaks = (seeds.value.leaks(text, min_coverage) for text in texts)
+            return {name: [[{"item_id": item, "coverage": share} for item, share in one] for one in leaks]}
+
+        text = ["text"] if part + 1 < parts else []
+        rows = map_texts(rows, ["row", *text, *found], "text", f"leaks_{part} {LEAKS}", search)
+        found.append(f"leaks_{part}")
+    return rows.select("row", F.concat(*found).alias("leaks"))
 
-        leaks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, schema)
-        found = leaks if found is None else found.unionByName(leaks)
-    return write_snapshot(found, new_path(docs.sparkSession, "leaks"))
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = SEED_WORDS,
+               min_coverage: float = MIN_COVERAGE, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Return the columns ``keep`` and ``leaks`` for every row of ``docs``.
+
+    ``leaks`` lists the benchmark items that a text leaks and the share of each that
+    it covers. The benchmark goes to all executors; a large one is cut into parts
+    of about 16 million characters, each with its own pass over the documents.
+    Null and empty texts leak nothing and are not leaked. Each row is judged by
+    its own text, also where ids are null or shared.
+    """
+    return _judged(docs, benchmark, min_words, min_coverage, keep).select("row.*", "leaks")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, min_words: int = SEED_WORDS,
-                  min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Return ``doc_id, contaminated, items, coverage`` for every row of ``docs``.
+                  min_coverage: float = MIN_COVERAGE, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Return ``keep``, ``contaminated``, ``items`` and ``coverage`` for every row of ``docs``.
 
     ``items`` lists the leaked benchmark items in order, ``coverage`` is the
-    highest share of an item that was found (0 if none is leaked). Rows that
-    share an id share its leaks; those with a null id have none.
+    highest share of an item that was found (0 if none is leaked). See
+    ``find_leaks`` for odd rows.
     """
-    leaks = (find_leaks(docs, benchmark, min_words, min_coverage).groupBy("doc_id")
-             .agg(F.sort_array(F.collect_set("item_id")).alias("items"),
-                  F.max("coverage").alias("coverage")))
-    return (docs.select("doc_id").join(leaks, "doc_id", "left")
-            .select("doc_id", F.col("items").isNotNull().alias("contaminated"),
-                    F.coalesce("items", F.array().cast("array<bigint>")).alias("items"),
-                    F.coalesce("coverage", F.lit(0.0)).alias("coverage")))
+    return _judged(docs, benchmark, min_words, min_coverage, keep).select(
+        "row.*", (F.size("leaks") > 0).alias("contaminated"),
+        F.array_sort(F.array_distinct("leaks.item_id")).alias("items"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"))

@@ -9,7 +9,8 @@ each triple, and scoring a word takes a few look-ups for each letter.
 
 A text is judged by its two worst words. Only whole texts are labelled, so
 training alternates between picking the worst word of each toxic text and
-fitting the machine to tell those words from the words of clean texts.
+fitting the machine to tell those words from the words of clean texts. Words
+that many toxic and hardly any clean texts have are always among the former.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ TOXIC_FROM = 0.7
 FLOOR = -3.0
 # Log odds from which a word is held for a possible cause of its texts' toxic label.
 SUSPECT_ODDS = 1.6
+# Log odds from which a word that marks this many toxic texts is a cause beyond doubt.
+SURE_ODDS, SURE_TEXTS = 4.0, 5
 
 
 def text_words(text: str | None) -> set[str]:
@@ -193,9 +196,13 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column | Non
     clean, pick = sorted(in_good), np.random.default_rng(11)
     odds = {w: np.log((n + 0.1) / len(bad)) - np.log((in_good[w] + 0.5) / len(good))
             for w, n in in_bad.items()}
-    worst = Counter(max(words, key=lambda w: (odds[w], w)) for words in bad)
+    sure = [w for w, n in in_bad.items() if n >= SURE_TEXTS and odds[w] > SURE_ODDS]
+    # a text counts once, however many of them it has
+    share = sum(not words.isdisjoint(sure) for words in bad) / max(sum(in_bad[w] for w in sure), 1)
+    sure = Counter({w: max(1, round(share * in_bad[w])) for w in sure})
+    worst = Counter(max(words, key=lambda w: (odds[w], w)) for words in bad) | sure
     hard: list[str] = []
-    for _ in range(4):
+    for _ in range(6):
         random = [clean[i] for i in pick.permutation(len(clean))[:5000]]
         common = [w for w, _ in in_good.most_common(1000)]
         rest = sorted(set(random + common + hard) - set(worst))
@@ -210,7 +217,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, learn: Column | Non
         known = dict(zip(suspects, model.words(suspects)))
         # a word seen in one text only must resemble the causes found so far
         worst = Counter(max(mine, key=lambda w: (known[w] + 0.1 * odds[w], w)) for words in bad
-                        if (mine := [w for w in words if known.get(w, -1) > 0])) or worst
+                        if (mine := [w for w in words if known.get(w, -1) > 0])) | sure or worst
     x = model.texts([words for _, words in checked])
     y = np.array([label for label, _ in checked], float)
     scale, line = np.c_[x, np.ones(len(x))], np.zeros(3)

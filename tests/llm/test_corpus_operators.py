@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -120,6 +121,56 @@ def test_reordered_passages_are_found_and_shared_words_are_not(spark, odd_docs,
     assert decontaminate.contamination(no_docs, tests).count() == 0
 
 
+def plain_coverage(text, item, k=5):
+    """The share of an item covered by greedy tiles, by trying all pairs of places."""
+    text, item = decontaminate.words_of(text), decontaminate.words_of(item)
+    k = min(k, len(item))
+    free_text, free_item = [True] * len(text), [True] * len(item)
+    while True:
+        best = (k - 1, 0, 0)
+        for i in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while (i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n]
+                       and free_text[i + n] and free_item[j + n]):
+                    n += 1
+                best = max(best, (n, -(i - j), -i))
+        if best[0] < k:
+            return 1 - sum(free_item) / len(item)
+        n, i = best[0], -best[2]
+        j = i + best[1]
+        free_text[i:i + n] = free_item[j:j + n] = [False] * n
+
+
+def test_coverage_matches_plain_tiling():
+    pick = random.Random(8)
+    items = [(n, " ".join(pick.choices(WORDS, k=pick.choice([3, 12, 30])))) for n in range(25)]
+    seeds = decontaminate.Seeds(items)
+    for _ in range(25):
+        parts = [text.split() for _, text in pick.sample(items, 3)]
+        words = sum((p[a:] + p[:a] for p in parts for a in [pick.randrange(len(p))]), pick.choices(WORDS, k=5))
+        found = dict(seeds.leaks(" ".join(words), 0.5))
+        plain = {n: plain_coverage(" ".join(words), text) for n, text in items}
+        assert found == pytest.approx({n: share for n, share in plain.items() if share >= 0.5})
+
+
+def test_a_phrase_that_many_items_share_is_no_burden():
+    phrase = "which of the following statements is true"
+    seeds = decontaminate.Seeds([(n, f"{phrase} {prose(n, 20)}") for n in range(8000)])
+    start = time.perf_counter()
+    assert seeds.leaks(f"So, {phrase}?", 0.8) == []
+    assert [n for n, _ in seeds.leaks(f"So, {phrase} {prose(77, 20)}", 0.8)] == [77]
+    assert time.perf_counter() - start < 0.2
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    item = prose(9, 20)
+    docs = spark.createDataFrame([(None, item, 1), (1, item, 2), (1, prose(2), 3)], "doc_id long, text string, leaks int")
+    tests = spark.createDataFrame([(5, item)], "item_id long, text string")
+    found = decontaminate.contamination(docs, tests, keep=("doc_id", "leaks")).orderBy("leaks").collect()
+    assert [r.contaminated for r in found] == [True, True, False]
+
+
 def test_tiles_count_each_word_once():
     words = np.arange(10)      # a document that repeats half of the item
     i, j = np.r_[words[:6], words[:6] + 20], np.r_[words[:6], words[:6]]
@@ -142,6 +193,14 @@ def test_toxic_words_are_met_with_inserted_letters(spark, odd_docs, no_docs, no_
     assert toxicity.toxicity_scores(no_docs, model).count() == 0
 
 
+def test_insults_that_always_come_together_are_all_learned(spark):
+    # made-up insults: the second never comes without the first
+    docs = [(i, prose(i) + (" you zurgblat and vexnorp" if i % 4 == 0 else "")) for i in range(200)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    assert (toxicity.train_toxicity_model(docs, labels).words(["zurgblat", "vexnorp"]) > 0.5).all()
+
+
 def test_the_cause_of_most_toxic_texts_is_learned_among_many_rare_ones():
     pick = random.Random(5)
     # made-up words: rare causes of one text each, eight frequent causes, and clean words
