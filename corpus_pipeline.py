@@ -65,10 +65,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    rows = _numbered(spark, docs)
-    leaks = decontaminate.find_leaks(rows.select(F.col("number").alias("doc_id"), "row.text"),
-                                     table(spark, data_dir, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("number")), "number", "left_anti").select("row.*")
+    judged = decontaminate.contamination(_whole_rows(docs), table(spark, data_dir, "benchmark"), keep=("row",))
+    return judged.where("not contaminated").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
