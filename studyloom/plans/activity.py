@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import DEFAULT_AS_OF
-from ..operators import activity
+from ..operators import activity, preparation, summaries
 from ..operators.priorities import deduplicated_subjects
+from ..sources.storage import new_path, write_snapshot
 from ..sources.tables import read_table
 from ..operators.quality import valid_items as _valid_items
 from ..operators.quality import valid_sessions as _valid_sessions
@@ -90,3 +91,20 @@ def weekly_goal_progress(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 def learner_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     sessions = read_table(spark, data_dir, "study_sessions")
     return activity.learner_retention(_valid_sessions(sessions), as_of)
+
+
+def deadline_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study time that went into each exam or project: the next deadline of its subject."""
+    li = learner_inputs(spark, data_dir)
+    return preparation.deadline_preparation(li.valid_sessions, li.valid_items)
+
+
+def rolling_learners(spark: SparkSession, data_dir: str, windows: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Daily, weekly and monthly active learners for every day, from stored daily summaries.
+
+    ``summaries.learners_between`` answers any other range of days from the same
+    stored table, without the sessions.
+    """
+    sketches = summaries.daily_learner_sketches(learner_inputs(spark, data_dir).valid_sessions)
+    stored = write_snapshot(sketches, new_path(spark, "summaries", "daily_learners"))
+    return summaries.rolling_learners(stored, windows)

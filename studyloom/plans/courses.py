@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import DEFAULT_CUTOFF
 from ..operators import features as feat
+from ..operators import survival
 from ..sources.schemas import COURSE_TABLES
 from ..sources.storage import latest_version, stable_path, version_path, write_snapshot
 from ..sources.tables import check_present, fingerprint, read_checked, read_valid, required_present
@@ -155,3 +156,10 @@ def course_engagement_summary(spark: SparkSession, data_dir: str,
         F.avg((F.col("vle_total_clicks") == 0).cast("double")).alias("inactive_share"),
         F.avg(F.col("assessment_submissions").cast("double")).alias("mean_submissions"),
         F.avg(F.when(submitted, F.col("assessment_score_mean"))).alias("mean_score"))
+
+
+def withdrawal_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course run and day, the share of enrolments that have not left by then."""
+    t = course_tables(spark, data_dir)
+    labels = feat.enrolment_labels(t["student_info"], t["student_registration"], t["courses"])
+    return survival.withdrawal_survival(labels, t["student_vle"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_CUTOFF
+from ..operators import attribution, drift
 from ..operators import profiles as prof
 from ..operators import risk
 from ..operators.activity import learners
@@ -169,6 +170,21 @@ def risk_scoring(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOF
     return write_snapshot(scored, new_path(spark, "scores", MODEL_NAME))
 
 
+def risk_contributions(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """How much each feature raised or lowered the probability that the saved model gives an enrolment."""
+    path = current_bundle(spark, data_dir, cutoff)
+    model, _, _, meta = load_bundle(spark, path)
+    nodes = spark.read.parquet(f"{path}/pipeline/stages/*_RandomForestClassifier_*/data")
+    return attribution.risk_contributions(model, nodes, feature_table(spark, data_dir, cutoff), ENROLMENT_KEYS,
+                                          meta["numeric_features"], meta["categorical_features"])
+
+
+def feature_drift(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """How far each feature of each term has moved from the terms that a model could have learned from."""
+    frame = feature_table(spark, data_dir, cutoff)
+    return drift.feature_drift(frame, numeric_features(frame), CATEGORICAL_FEATURES)
+
+
 def model_bundle(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Reload the saved bundle, save it again, reload that copy, and check every score agrees."""
     src = current_bundle(spark, data_dir, cutoff)
