@@ -8,10 +8,9 @@ little they may share, so most of it is never computed:
   so many that two similar sets have some of them in common. Ordered from rare
   to common, even the first few of these must hold a common one. Documents that
   have none with any other are done.
-* The others are sorted by n-grams, which puts near copies side by side, and
-  multiplied in blocks along the diagonal. That links most of a large group.
-* Off the diagonal, only pairs that share one of those first few n-grams and lie
-  in groups still apart are multiplied.
+* Pairs that share such an n-gram with few others are multiplied one by one.
+* Where many documents share one, as near copies do, they form a family. Its rows
+  are cut into pieces, and each pair of pieces is one block of the product.
 
 So every pair that is similar enough ends up linked, directly or through others.
 """
@@ -26,14 +25,13 @@ from pyspark.sql import functions as F
 
 from ..operators.joins import small_side
 from ..sources.storage import new_path, work_dir, write_snapshot
-from .batches import map_texts, slices
+from .batches import map_texts
 from .components import connected_components
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
-# Rows of a diagonal block, and how many of them the next block takes over.
-BLOCK, SHARED = 64, 8
-BLOCK_GRAMS = 2_000_000     # n-grams of a block; long texts come a few at a time
-COLUMNS = 8192              # columns multiplied at a time
+FEW = 32            # documents that share an n-gram and are compared pair by pair
+PIECE = 256         # rows of a piece; a block has those of two
+COLUMNS = 8192      # columns multiplied at a time
 WORDS_KNOWN = 500_000
 
 
@@ -95,35 +93,6 @@ def block_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         root = new
 
 
-def _diagonal(percent: int):
-    """A function over sorted batches of ``number, grams`` that yields links within blocks."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def run(parts):
-        names, sets = np.zeros(0, np.int64), []
-        for part in parts:
-            grams = part.column(1)
-            ends = grams.offsets.to_numpy()
-            values = grams.values.to_numpy()
-            names = np.r_[names, part.column(0).to_numpy()]
-            sets = sets + [values[a:b] for a, b in zip(ends, ends[1:])]
-            found = []
-            for a, b in slices([len(s) for s in sets], BLOCK_GRAMS):
-                for start in range(a, b, BLOCK - SHARED):
-                    end = min(start + BLOCK, b)
-                    root = block_links(sets[start:end], percent)
-                    linked = np.flatnonzero(root != np.arange(end - start))
-                    found.append((names[start + linked], names[start + root[linked]]))
-                    if end == b:
-                        break
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                             schema=schema) if found else \
-                pa.RecordBatch.from_pylist([], schema=schema)
-            names, sets = names[-SHARED:], [s.copy() for s in sets[-SHARED:]]
-
-    return run
-
-
 def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     """Return ``number, n, gram``: the n-grams by which each set meets those similar to it.
 
@@ -131,34 +100,50 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
     of the ``n - least + more`` smallest hashes of both, ``more`` or more are the same ones,
     and this holds again for the same number less ``more``, in order of frequency.
     """
-    rows = (rows.withColumn("least", F.expr(f"({percent} * n + 99) div 100"))
-            .withColumn("more", F.expr("greatest(1, n div 10)"))
-            .withColumn("head", F.expr("n - least + more").cast("int")))
-    heads = rows.select("number", "n", "least", "head", F.explode(F.slice("grams", 1, F.col("head"))).alias("gram"))
+    sizes = rows.select("number", "n", F.expr(f"({percent} * n + 99) div 100").alias("least"))
+    head = F.expr(f"n - ({percent} * n + 99) div 100 + greatest(1, n div 10)").cast("int")
+    heads = rows.select("number", F.explode(F.slice("grams", 1, head)).alias("gram"))
     often = heads.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
-    met = (heads.join(often, "gram").groupBy("number", "n", "least", "head")
-           .agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("met")))
+    met = (heads.join(often, "gram").groupBy("number")
+           .agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("met")).join(sizes, "number"))
     # the smallest partner has ``least`` n-grams; n-grams of no other text come first
-    first = F.expr("head - greatest(1, least div 10) + 1 - (head - size(met))").cast("int")
+    first = F.expr("size(met) - greatest(1, least div 10) + 1").cast("int")
     return (met.withColumn("first", first).where("first > 0")
             .select("number", "n", F.explode(F.slice("met", 1, F.col("first"))).alias("m"))
             .select("number", "n", "m.gram"))
 
 
-def _pairs_apart(cells: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a, b`` of sets of different groups that meet in an n-gram and are alike in size."""
-    groups = cells.groupBy("gram", "root").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    several = groups.groupBy("gram").count().where("count > 1").select("gram")
-    groups = groups.join(several, "gram")
-    x, y = groups.alias("x"), groups.alias("y")
-    apart = (x.join(y, F.expr(f"x.gram = y.gram and x.root < y.root and 100 * x.high >= {percent} * y.low"
-                              f" and 100 * y.high >= {percent} * x.low"))
-             .select("x.gram", F.col("x.root").alias("root"), F.col("y.root").alias("other")))
-    left = cells.select("gram", "root", F.col("number").alias("a"), F.col("n").alias("n_a"))
-    right = cells.select("gram", F.col("root").alias("other"), F.col("number").alias("b"), F.col("n").alias("n_b"))
-    return (apart.join(left, ["gram", "root"]).join(right, ["gram", "other"])
-            .where(f"100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
-            .select("a", "b").distinct())
+def _sparse_links(cells: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between sets that meet in an n-gram, compared pair by pair."""
+    x, y = (cells.select("gram", F.col("number").alias(c), F.col("n").alias(f"n_{c}")) for c in "ab")
+    pairs = (x.join(y, "gram").where(f"a < b and 100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
+             .select("a", "b").distinct())
+    x, y = (rows.select(F.col("number").alias(c), F.col("grams").alias(f"set_{c}")) for c in "ab")
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    return (pairs.join(x, "a").join(y, "b").withColumn("both", both)
+            .where(f"100 * both >= {percent} * (size(set_a) + size(set_b) - both)").select("a", "b"))
+
+
+def _dense_links(cells: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar sets of each family, multiplied in blocks."""
+    first = cells.groupBy("gram").agg(F.min("number").alias("b"))
+    family = connected_components(cells.join(first, "gram").select(F.col("number").alias("a"), "b"))
+    family = family.withColumnRenamed("node", "number").checkpoint()
+    pieces = family.groupBy("root").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("pieces"))
+    own = F.pmod(F.xxhash64("number"), F.col("pieces")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("pieces") - 1),
+                        lambda k: F.struct(F.least(k, "own").alias("i"), F.greatest(k, "own").alias("j")))
+    dealt = (family.join(pieces, "root").withColumn("own", own)
+             .select("number", "root", F.explode(pairs).alias("block")).join(rows, "number")
+             .select("root", "block", "number", "grams"))
+
+    def links(block: pa.Table) -> pa.Table:
+        names = block["number"].to_numpy()
+        root = block_links([s.values.to_numpy() for s in block["grams"]], percent)
+        linked = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({"a": names[linked], "b": names[root[linked]]})
+
+    return dealt.groupBy("root", "block").applyInArrow(links, "a long, b long")
 
 
 def jaccard_groups(docs: DataFrame, words: int = 4, percent: int = 85, id_column: str = "doc_id",
@@ -182,8 +167,10 @@ def jaccard_groups(docs: DataFrame, words: int = 4, percent: int = 85, id_column
                 "key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]}
 
     marked = map_texts(docs, [id_column], text_column, "n long, key binary, grams array<long>", sets_of)
-    marked = write_snapshot(marked.toDF("id", "n", "key", "grams")
-                            .withColumn("number", F.monotonically_increasing_id()), new_path(spark, "ngrams"))
+    path = new_path(spark, "ngrams")
+    (marked.toDF("id", "n", "key", "grams").withColumn("number", F.monotonically_increasing_id())
+     .write.option("compression", "zstd").parquet(path))
+    marked = spark.read.parquet(path)
     # equal sets are one row of the matrix
     same = marked.where("n > 0").groupBy("key").agg(F.min("number").alias("first"), F.min("id").alias("first_id"),
                                                     F.count("*").alias("copies"))
@@ -194,19 +181,11 @@ def jaccard_groups(docs: DataFrame, words: int = 4, percent: int = 85, id_column
     rows = marked.where("n > 0").join(small_side(copies), "number", "left_anti").select("number", "n", "grams")
     cells = write_snapshot(_candidates(rows, percent), new_path(spark, "ngrams"))
     met = small_side(write_snapshot(cells.select("number").distinct(), new_path(spark, "ngrams")))
-    rows = rows.join(met, "number", "left_semi")
-
-    order = [F.col("grams")[0], F.col("grams")[1], F.col("number")]
-    links = (rows.select("number", "grams").repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInArrow(_diagonal(percent), "a long, b long").checkpoint())
-    roots = connected_components(links).withColumnRenamed("node", "number").checkpoint()
-    cells = (cells.join(roots, "number", "left").withColumn("root", F.coalesce("root", "number")))
-    pairs = _pairs_apart(cells, percent).checkpoint()
-    far = (pairs.join(rows.select(F.col("number").alias("a"), F.col("grams").alias("x")), "a")
-           .join(rows.select(F.col("number").alias("b"), F.col("grams").alias("y")), "b")
-           .withColumn("both", F.size(F.array_intersect("x", "y")))
-           .where(f"100 * both >= {percent} * (size(x) + size(y) - both)").select("a", "b"))
-    roots = connected_components(links.unionByName(far)).checkpoint()
+    rows = rows.join(met, "number", "left_semi").select("number", "grams")
+    often = cells.groupBy("gram").count().where(F.col("count") > FEW)
+    links = (_sparse_links(cells.join(often, "gram", "left_anti"), rows, percent)
+             .unionByName(_dense_links(cells.join(often, "gram", "left_semi"), rows, percent)))
+    roots = connected_components(links).checkpoint()
 
     named = same.join(roots.withColumnRenamed("node", "first"), "first", "left").withColumn(
         "root", F.coalesce("root", "first"))

@@ -52,9 +52,10 @@ def test_groups_are_those_of_all_pairs(spark, texts):
     assert found == plain_groups(texts)
 
 
-def test_pairs_off_the_diagonal_are_found_too(spark, texts, monkeypatch):
-    monkeypatch.setattr(ngram_join, "BLOCK", 2)
-    monkeypatch.setattr(ngram_join, "SHARED", 1)
+@pytest.mark.parametrize("few, piece", [(2, 20), (10_000, 20)])
+def test_blocks_and_single_pairs_give_the_same_groups(spark, texts, monkeypatch, few, piece):
+    monkeypatch.setattr(ngram_join, "FEW", few)
+    monkeypatch.setattr(ngram_join, "PIECE", piece)
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     assert {tuple(r) for r in ngram_join.jaccard_groups(docs).collect()} == plain_groups(texts)
 
