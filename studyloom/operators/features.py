@@ -10,7 +10,7 @@ per enrolment -- so the shuffles move partial sums, never raw click rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.schemas import COURSE_KEYS, ENROLMENT_KEYS
@@ -237,6 +237,26 @@ LABEL_COLUMNS = [
     "date_registration", "date_unregistration", "module_presentation_length", "at_risk",
     "registration_days_before_start", "has_unregistered_by_cutoff",
 ]
+def click_spells(daily: DataFrame, pause: int = 14) -> DataFrame:
+    """Spells of days with clicks, at most ``pause`` days apart, and how long the silence after each was.
+
+    ``daily`` has one row per enrolment and day, so a window holds the days of one
+    course. The silence after an enrolment's last spell runs to the latest click of
+    anyone in the course run; a spell is closed once it exceeds the pause.
+    """
+    days = Window.partitionBy(*ENROLMENT_KEYS).orderBy("date")
+    new = F.coalesce(F.col("date") - F.lag("date").over(days) > pause, F.lit(True))
+    spells = (daily.withColumn("new", new.cast("int")).withColumn("spell_no", F.sum("new").over(days).cast("int"))
+              .groupBy(*ENROLMENT_KEYS, "spell_no")
+              .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"),
+                   F.count("*").alias("active_days"), F.sum("day_clicks").alias("clicks")))
+    latest = small_side(daily.groupBy(*COURSE_KEYS).agg(F.max("date").alias("latest")))
+    after = F.coalesce(F.lead("first_day").over(Window.partitionBy(*ENROLMENT_KEYS).orderBy("spell_no")), "latest")
+    return (spells.join(latest, COURSE_KEYS).withColumn("silent_days", after - F.col("last_day"))
+            .select(*ENROLMENT_KEYS, "spell_no", "first_day", "last_day", "active_days", "clicks", "silent_days",
+                    (F.col("silent_days") > pause).alias("closed")))
+
+
 CATEGORICAL_FEATURES = ["code_module", "code_presentation", "gender", "region",
                         "highest_education", "imd_band", "age_band", "disability"]
 

@@ -15,6 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -194,6 +195,19 @@ def predict_probability(model: PipelineModel, rows: DataFrame, keep: list[str])
     return scored.select(*keep, vector_to_array("probability")[1].alias("probability"))
 
 
+def fit_correction(scored: DataFrame, label: str = LABEL, prob: str = "probability"):
+    """A rising step from the forest's probability to the share at risk among enrolments like these.
+
+    Probabilities are first counted in steps of a thousandth, so that the fit reads
+    a bounded number of rows. It goes behind the forest in a pipeline and adds ``corrected``.
+    """
+    counts = scored.groupBy(F.round(prob, 3).alias("step")).agg(
+        F.avg(F.col(label).cast("double")).alias("share"), F.count("*").cast("double").alias("n"))
+    fitted = IsotonicRegression(featuresCol="step", labelCol="share", weightCol="n",
+                                predictionCol="corrected").fit(counts)
+    return fitted.setFeaturesCol("probability").setFeatureIndex(1)
+
+
 def risk_band(probability) -> tuple:
     score = bound(probability * 100)
     label = (F.when(score >= 70, F.lit("high")).when(score >= 40, F.lit("medium"))

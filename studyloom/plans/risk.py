@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,6 +187,34 @@ def feature_drift(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTO
     return drift.feature_drift(frame, numeric_features(frame), CATEGORICAL_FEATURES)
 
 
+def calibrated_risk(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF, seed: int = SEED,
+                    trees: int = TREES) -> DataFrame:
+    """Risk probabilities that match what happened: of enrolments given 30%, about 30% fail or withdraw.
+
+    Students outside the test side are split again: the forest learns from three
+    quarters of them, and its correction from how the others fared. Both are
+    saved as one model.
+    """
+    frame = feature_table(spark, data_dir, cutoff)
+    held = risk.group_split(frame, seed).withColumnRenamed("split", "held")
+    side = F.when(F.col("held") == "test", "test").when(F.col("split") == "test", "calibrate").otherwise("train")
+    sided = risk.group_split(held, seed + 1, 0.25).withColumn("side", side)
+    numeric = numeric_features(frame)
+    model, num_stats, cat_stats = risk.fit_risk_model(sided.where("side = 'train'"), numeric, CATEGORICAL_FEATURES,
+                                                      trees, DEPTH, MIN_LEAF, seed)
+    seen = risk.predict_probability(model, sided.where("side = 'calibrate'"), ["at_risk"])
+    whole = PipelineModel([*model.stages, risk.fit_correction(seen)])
+    root = bundle_root(spark, _inputs_key(spark, data_dir), "calibrated_risk", cutoff, seed, trees)
+    save_bundle(spark, root, whole, num_stats, cat_stats,
+                {"cutoff": int(cutoff), "seed": seed, "numeric_features": numeric,
+                 "categorical_features": list(CATEGORICAL_FEATURES), "trees": trees})
+    score, label = risk.risk_band(F.col("corrected"))
+    scored = whole.transform(sided).select(
+        *ENROLMENT_KEYS, "side", "at_risk", vector_to_array("probability")[1].alias("raw_probability"),
+        F.col("corrected").alias("probability"), score.alias("risk_score"), label.alias("risk_label"))
+    return write_snapshot(scored, new_path(spark, "scores", "calibrated_risk"))
+
+
 def model_bundle(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
     """Reload the saved bundle, save it again, reload that copy, and check every score agrees."""
     src = current_bundle(spark, data_dir, cutoff)

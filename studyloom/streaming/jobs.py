@@ -121,9 +121,10 @@ def live_timer_totals(spark: SparkSession, data_dir: str, name: str | None = Non
     return write_snapshot(totals, version_path(f"{base}/totals"))
 
 
-def daily_clicks_stream(spark: SparkSession, data_dir: str, cutoff: int) -> DataFrame:
-    clicks = stream_table(spark, data_dir, "student_vle")
-    kept = clicks.where(required_present("student_vle") & (F.col("date") <= cutoff))
+def daily_clicks_stream(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
+    kept = stream_table(spark, data_dir, "student_vle").where(required_present("student_vle"))
+    if cutoff is not None:
+        kept = kept.where(F.col("date") <= cutoff)
     return kept.groupBy(*ENROLMENT_KEYS, "date").agg(
         F.sum("sum_click").cast("long").alias("day_clicks"))
 
@@ -141,3 +142,20 @@ def streaming_click_windows(spark: SparkSession, data_dir: str, cutoff: int = DE
         daily = spark.createDataFrame([], "code_module string, code_presentation string, "
                                           "id_student long, date int, day_clicks long")
     return feat.click_features_from_daily(daily, cutoff)
+
+
+def live_click_sessions(spark: SparkSession, data_dir: str, pause: int = 14, name: str | None = None) -> DataFrame:
+    """Each enrolment's spells of activity and the silence after them, from the clicks so far.
+
+    The stream keeps clicks per enrolment and day, which bounds its state by the
+    length of a course. Spells are read from these days after each run, so a late
+    click may lengthen a spell or join two.
+    """
+    base = stable_path(spark, "streams", name or f"click_sessions-{data_key(data_dir)}")
+    sink = UpsertSink(f"{base}/daily", [*ENROLMENT_KEYS, "date"])
+    _run_totals(daily_clicks_stream(spark, data_dir), sink, f"{base}/checkpoint")
+    daily = sink.read(spark)
+    if daily is None:
+        daily = spark.createDataFrame([], "code_module string, code_presentation string, "
+                                          "id_student long, date int, day_clicks long")
+    return write_snapshot(feat.click_spells(daily, pause), version_path(f"{base}/spells"))

@@ -80,6 +80,18 @@ def test_contributions_add_up_to_the_probability(spark, odd, small_forest):
     assert places.count() == 0
 
 
+def test_corrected_probabilities_rise_with_the_forests(spark, sf001):
+    rows = sorted(risk.calibrated_risk(spark, sf001, trees=20).collect(), key=lambda r: r.raw_probability)
+    assert all(a.probability <= b.probability + 1e-12 for a, b in zip(rows, rows[1:]))
+    sides = defaultdict(set)
+    for r in rows:
+        sides[r.id_student].add(r.side)
+    assert all(len(s) == 1 for s in sides.values()) and set().union(*sides.values()) == {"train", "calibrate", "test"}
+    seen = [r for r in rows if r.side == "calibrate"]
+    assert sum(r.probability for r in seen) / len(seen) == pytest.approx(sum(r.at_risk for r in seen) / len(seen), abs=0.02)
+    assert all(0 <= r.probability <= 1 and r.risk_score == pytest.approx(100 * r.probability, abs=0.51) for r in rows)
+
+
 def test_course_keys_have_one_row_a_day(spark, odd):
     days = courses.withdrawal_survival(spark, odd)
     assert days.groupBy(*COURSE_KEYS, "day").count().where("count > 1").count() == 0

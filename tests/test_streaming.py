@@ -78,3 +78,31 @@ def test_merged_batches_hold_the_same_table(spark, tmp_path):
     assert len(sink.parts(spark)) == 1 and _rows(sink.read(spark)) == before == [(0, 2), (1, 3), (9, 3)]
     sink.write_batch(spark.createDataFrame([(0, 7)], "k long, v long"), 4)
     assert _rows(sink.read(spark)) == [(0, 7), (1, 3), (9, 3)]
+
+
+def test_click_spells_follow_the_stream(spark, odd, tmp_path):
+    parts = _split_table(odd, "student_vle", str(tmp_path), 3)
+    for part in (parts[2:], parts[:2]):      # late rows may join spells
+        for path, chunk in part:
+            pq.write_table(chunk, path)
+        found = jobs.live_click_sessions(spark, str(tmp_path), name="spells-test")
+    clicks, latest = {}, {}
+    for r in pq.read_table(os.path.join(odd, "student_vle.parquet")).to_pylist():
+        key = (r["code_module"], r["code_presentation"], r["id_student"])
+        if None in key or None in (r["date"], r["sum_click"], r["id_site"]):
+            continue
+        days = clicks.setdefault(key, {})
+        days[r["date"]] = days.get(r["date"], 0) + r["sum_click"]
+        latest[key[:2]] = max(latest.get(key[:2], r["date"]), r["date"])
+    plain = []
+    for key, days in clicks.items():
+        spells = []
+        for day in sorted(days):
+            if spells and day - spells[-1][-1] <= 14:
+                spells[-1].append(day)
+            else:
+                spells.append([day])
+        for i, s in enumerate(spells):
+            silent = (spells[i + 1][0] if i + 1 < len(spells) else latest[key[:2]]) - s[-1]
+            plain.append((*key, i + 1, s[0], s[-1], len(s), sum(days[d] for d in s), silent, silent > 14))
+    assert _rows(found) == sorted(plain, key=repr)
