@@ -39,14 +39,19 @@ def plan_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 
     ``leaves`` has the columns ``levels`` and ``tokens``. ``weights`` maps a
     level to the weights of its values; values that it doesn't list weigh 1.
+    Nothing below a value of weight 0 is used, so it leaves its share to others.
     """
-    plan = leaves.withColumns({"room": F.col("tokens") * epochs, "given": F.lit(float(budget)),
-                               "all": F.lit(0)})
-    for i, level in enumerate(levels):
-        node, family = levels[:i + 1], ["all", *levels[:i]]
+    def weight_of(level):
         weight = F.lit(1.0)
         for value, w in weights.get(level, {}).items():
             weight = F.when(F.col(level) == value, F.lit(float(w))).otherwise(weight)
+        return weight
+
+    used = F.least(F.lit(1.0), F.lit(1.0), *map(weight_of, levels)) > 0
+    plan = leaves.withColumns({"room": F.when(used, F.col("tokens") * epochs).otherwise(0),
+                               "given": F.lit(float(budget)), "all": F.lit(0)})
+    for i, level in enumerate(levels):
+        node, family, weight = levels[:i + 1], ["all", *levels[:i]], weight_of(level)
         nodes = (plan.groupBy("all", *node).agg(F.sum("room").alias("room"), F.first("given").alias("given"))
                  .withColumns({"weight": weight, "name": F.col(level)}).where("weight > 0"))
         shares = _share_out(nodes, family).select(*node, "budget")

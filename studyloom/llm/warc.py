@@ -70,7 +70,7 @@ def record(page_id, url, payload: bytes, digest: str, first_id) -> bytes:
              f"WARC-Payload-Digest: sha256:{digest}",
              "Content-Type: application/http;msgtype=response", f"Content-Length: {len(body)}"]
     if url is not None:
-        lines.append("WARC-Target-URI: " + quote(url, safe="!#$&'()*+,/:;=?@[]~"))
+        lines.append("WARC-Target-URI: " + quote(url, safe="!#$%&'()*+,/:;=?@[]~"))
     if revisit:
         lines += [f"WARC-Refers-To: <urn:page:{first_id}>", f"WARC-Profile: {PROFILE}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
@@ -79,8 +79,9 @@ def record(page_id, url, payload: bytes, digest: str, first_id) -> bytes:
 def write_archives(pages: DataFrame, path: str | None = None) -> str:
     """Write all ``pages`` as archives below a new folder and return its path.
 
-    A null ``html`` is an empty payload. Pages with a null id are always
-    responses; so are repeated rows of the page that others revisit.
+    A null ``html`` is an empty payload. Repeated rows of the page that others
+    revisit are all responses; pages with a null id revisit others but are never
+    revisited.
     """
     spark = pages.sparkSession
     path = path or new_path(spark, "warc")

@@ -309,6 +309,11 @@ def test_archives_give_back_every_page(spark):
     assert warc.read_archives(spark, warc.write_archives(pages.limit(0))).count() == 0
 
 
+def test_archived_urls_keep_their_escapes():
+    head = warc.record(1, "http://x.org/a%20b?q=é", b"", "", None).decode()
+    assert "WARC-Target-URI: http://x.org/a%20b?q=%C3%A9\r\n" in head
+
+
 def test_neighbours_vote_for_quality(spark, odd_docs, no_docs, no_labels):
     # deliberately corrupted text: capitals and exclamation marks
     docs = [(i, prose(i) if i % 2 else prose(i).upper().replace(" ", "!! ")) for i in range(100)]
@@ -384,6 +389,13 @@ def test_shortages_go_to_siblings_first(spark):
     assert found == {"a": 10.0, "b": 187.5, "c": 197.5, "d": 5.0}
 
 
+def test_what_weighs_nothing_leaves_its_share_to_others(spark):
+    leaves = spark.createDataFrame([("p", "a", 1000), ("p", "b", 100), ("q", "c", 1000)],
+                                   "top string, leaf string, tokens long")
+    plan = mixing.plan_budgets(leaves, ["top", "leaf"], {"leaf": {"a": 0.0}}, 400, 1)
+    assert {r.leaf: round(r.budget, 6) for r in plan.collect()} == {"a": 0.0, "b": 100.0, "c": 300.0}
+
+
 def test_mix_takes_whole_epochs_and_a_prefix(spark, odd_docs, no_docs):
     docs = [(i, prose(i, 10), "en" if i < 90 else "de") for i in range(100)]
     docs = spark.createDataFrame(docs, "doc_id long, text string, lang string").withColumn("whole", F.lit(1))
