@@ -47,7 +47,7 @@ def plan_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
             weight = F.when(F.col(level) == value, F.lit(float(w))).otherwise(weight)
         return weight
 
-    used = F.least(F.lit(1.0), F.lit(1.0), *map(weight_of, levels)) > 0
+    used = F.least(F.lit(1.0), *map(weight_of, levels)) > 0
     plan = leaves.withColumns({"room": F.when(used, F.col("tokens") * epochs).otherwise(0),
                                "given": F.lit(float(budget)), "all": F.lit(0)})
     for i, level in enumerate(levels):
