@@ -11,6 +11,7 @@ probabilities for all languages; shorter ones fill whole tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -106,11 +107,10 @@ class LanguageModel:
                                                         or found[best] <= self.limits[best])
 
 
-def _smooth(code: np.ndarray, n: np.ndarray, every: np.ndarray) -> tuple:
+def _smooth(code: np.ndarray, n: np.ndarray) -> tuple:
     """Interpolated Kneser-Ney probabilities from a language's sequences and their counts.
 
-    Returns the log probabilities of the sequences in ``every`` (those of any
-    language) and the tables for sequences not among them.
+    Returns the log probabilities of these sequences and the tables for all others.
     """
     lower = np.full(1, 1 / CLASSES)
     size = CLASSES
@@ -130,12 +130,8 @@ def _smooth(code: np.ndarray, n: np.ndarray, every: np.ndarray) -> tuple:
     off = _discount(n)
     room = np.where(total > 0, off * np.bincount(start, minlength=CLASSES ** 3)
                     / np.maximum(total, 1), 1.0)
-    at = np.searchsorted(every, code)
-    count = np.zeros(len(every))
-    count[at] = np.maximum(n - off, 0)
-    begin = every // CLASSES
-    known = count / np.maximum(total[begin], 1) + room[begin] * lower[every % CLASSES ** 3]
-    return np.log(known), np.log(room), np.log(lower)
+    known = np.maximum(n - off, 0) / total[start] + room[start] * lower[code % CLASSES ** 3]
+    return tuple(np.log(x).astype(np.float32) for x in (known, room, lower))
 
 
 def _discount(counts: np.ndarray) -> float:
@@ -144,6 +140,25 @@ def _discount(counts: np.ndarray) -> float:
     return float(once / (once + 2 * twice)) if once and twice else 0.5
 
 
+def _smooth_counts(counts: DataFrame) -> DataFrame:
+    """A row for each language: its sequences and their probabilities, as bytes of arrays.
+
+    A language has at most 64^4 sequences, whatever the size of the corpus, and
+    each is smoothed in a task of its own.
+    """
+    names = ["lang", "code", "known", "back", "shorter"]
+
+    def smooth(mine):
+        mine = mine.sort_by("code")
+        code = mine["code"].to_numpy()
+        arrays = code, *_smooth(code, mine["n"].to_numpy())
+        return pa.table([mine["lang"][:1], *(pa.array([x.tobytes()], pa.binary()) for x in arrays)],
+                        names=names)
+
+    return counts.groupBy("lang").applyInArrow(
+        smooth, "lang string, " + ", ".join(f"{name} binary" for name in names[1:]))
+
+
 def train_language_model(docs: DataFrame, learn: Column | None = None) -> LanguageModel:
     """Count all documents that have a ``lang`` and may be learned from, and smooth the counts.
 
@@ -153,15 +168,20 @@ def train_language_model(docs: DataFrame, learn: Column | None = None) -> Langua
     """
     taught = docs.where("lang is not null")
     taught = taught if learn is None else taught.where(learn)
-    counts = count_sequences(taught).toPandas().sort_values(["lang", "code"])
-    names = sorted(counts["lang"].unique())
+    parts = sorted(((r["lang"], np.frombuffer(r["code"], np.int32),
+                     *(np.frombuffer(r[x], np.float32) for x in ("known", "back", "shorter")))
+                    for r in _smooth_counts(count_sequences(taught)).toLocalIterator()),
+                   key=lambda part: part[0])
+    names = [part[0] for part in parts]
     if not names:
         none = np.empty((0, 0))
         return LanguageModel([], np.empty(0, np.int32), none, none, none)
-    every = np.unique(counts["code"].to_numpy())
-    parts = [_smooth(mine["code"].to_numpy(), mine["n"].to_numpy(), every)
-             for _, mine in counts.groupby("lang")]
-    known, back, shorter = (np.stack(x, axis=1).astype(np.float32) for x in zip(*parts))
+    every = reduce(np.union1d, (part[1] for part in parts))
+    back, shorter = (np.stack([part[i] for part in parts], axis=1) for i in (3, 4))
+    known = np.empty((len(every), len(names)), np.float32)
+    for i, (_, code, own, *_) in enumerate(parts):
+        known[:, i] = back[every // CLASSES, i] + shorter[every % CLASSES ** 3, i]
+        known[np.searchsorted(every, code), i] = own
     model = LanguageModel(names, every, known, back, shorter)
 
     def own(texts):

@@ -4,13 +4,13 @@ A fingerprint has a bit for each bit that is set in over half of the hashes of
 a text's word shingles, so texts that share most shingles differ in few bits.
 
 Fingerprints that differ in at most ``max_bits`` bits are found exactly: cut
-into ``max_bits + 2`` blocks of bits, such a pair agrees on two whole blocks at
-least. Each fingerprint is therefore dealt to one bucket for each pair of
-blocks, and every bucket is searched with an index: its fingerprints are sorted
-by Gray rank, which puts those with common bits side by side; each run of
-neighbours becomes a node that holds the bits they share, and runs of nodes
-become upper nodes. A search compares two nodes by the bits that both share and
-drops all pairs below them once more than ``max_bits`` of these differ.
+into ``max_bits + 1`` blocks of bits, such a pair agrees on one whole block at
+least. Each fingerprint is therefore dealt to one bucket for each block, and
+every bucket is searched with an index: its fingerprints are sorted by Gray
+rank, which puts those with common bits side by side; each run of neighbours
+becomes a node that holds the bits they share, and runs of nodes become upper
+nodes. A search compares two nodes by the bits that both share and drops all
+pairs below them once more than ``max_bits`` of these differ.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from ..sources.storage import new_path, write_snapshot
 from .batches import map_texts
 from .components import connected_components
 
-FAN_OUT = 16
+FAN_OUT = 8
 # A bucket of more fingerprints is cut into pieces; each pair of pieces is searched on its own.
-PIECE = 512
+PIECE = 8192
 MOST_PIECES = 64
 # Large buckets are listed to every executor up to this number, else joined.
 BROADCAST_ROWS = 500_000
@@ -161,16 +161,21 @@ def _search(max_bits: int):
     return run
 
 
-def near_links(codes: DataFrame, max_bits: int = 3) -> DataFrame:
+def near_links(codes: DataFrame, max_bits: int = 3, shared_blocks: int = 1) -> DataFrame:
     """Links ``a, b`` that connect all of the distinct fingerprints ``code`` (long) that
     differ in at most ``max_bits`` bits; not every such pair, but all their groups.
 
     A bucket with many fingerprints is cut into pieces, and each pair of pieces
     is searched by itself, so that no task gets a whole large bucket.
+
+    ``shared_blocks`` is the number of blocks that a bucket has in common. With
+    2 instead of 1 there are more but far smaller buckets (10 instead of 4 rows
+    for each fingerprint at 3 bits), which pays from about a billion
+    fingerprints on. The groups are the same.
     """
-    ends = np.linspace(0, 64, max_bits + 3).astype(int)
+    ends = np.linspace(0, 64, max_bits + shared_blocks + 1).astype(int)
     blocks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(ends, ends[1:])]
-    masks = [int(np.uint64(x | y).astype(np.int64)) for x, y in combinations(blocks, 2)]
+    masks = [int(np.uint64(sum(some)).astype(np.int64)) for some in combinations(blocks, shared_blocks)]
     dealt = codes.select("code", F.explode(F.array(*[
         F.struct(F.lit(i).alias("tab"), F.col("code").bitwiseAND(F.lit(m)).alias("bits"))
         for i, m in enumerate(masks)])).alias("k")).select("code", "k.tab", "k.bits")

@@ -6,8 +6,9 @@ so that any reader of ``.warc.zst`` files can open one record without the rest.
 A page whose payload was archived already becomes a short revisit record.
 
 Archives are written by Spark's own file writer and therefore to any storage it
-knows: each frame is a line, and the line separator is itself an empty skippable
-frame, which readers pass over.
+knows: each section of some megabytes is a line, and the line separator is itself
+an empty skippable frame, which readers pass over. Every section begins with the
+dictionary, so a new archive can start at any of them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from .samples import hashed_sample
 MIN_REVISIT_BYTES = 100
 DICTIONARY_MAGIC = 0x184D2A5D
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")     # an empty skippable frame
+# An archive holds up to 32 sections; each ends with the record that fills its 4 MB.
+SECTION_BYTES = 4 << 20
+SECTIONS_PER_ARCHIVE = 32
 DATE = "2024-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -81,7 +85,7 @@ def write_archives(pages: DataFrame, path: str | None = None) -> str:
 
     A null ``html`` is an empty payload. Repeated rows of the page that others
     revisit are all responses; pages with a null id revisit others but are never
-    revisited.
+    revisited. A partition fills as many archives of about 128 MB as it needs.
     """
     spark = pages.sparkSession
     path = path or new_path(spark, "warc")
@@ -92,26 +96,29 @@ def write_archives(pages: DataFrame, path: str | None = None) -> str:
         writer = zstandard.ZstdCompressor(level=3, dict_data=made, write_checksum=True)
         info = b"WARC/1.1\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:page:info>\r\nWARC-Date: " \
             + DATE.encode() + b"\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
-        begun = False
+        head = writer.compress(info)
+        if shared:
+            head = struct.pack("<II", DICTIONARY_MAGIC, len(shared)) + shared + head
+
+        def section(frames):
+            return pa.RecordBatch.from_arrays([pa.array([head + b"".join(frames)], pa.binary())],
+                                              names=["section"])
+
+        frames, size = [], 0
         for part in parts:
-            frames = []
-            if not begun and part.num_rows:
-                begun = True
-                if shared:
-                    frames.append(struct.pack("<II", DICTIONARY_MAGIC, len(shared)) + shared)
-                frames.append(writer.compress(info))
-            ids, urls, pages_, digests, firsts = (c.to_pylist() for c in part.columns)
-            for row in zip(ids, urls, pages_, digests, firsts):
-                frames.append(writer.compress(record(row[0], row[1], row[2].encode(), *row[3:])))
-                if len(frames) == 1000:
-                    yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
-                    frames = []
-            yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
-
-    frames = (name_revisits(pages).select("page_id", "url", "html", "digest", "first_id")
-              .mapInArrow(compress, "frame binary"))
-    (frames.select(F.col("frame").cast("string").alias("value")).write
-     .option("lineSep", SEPARATOR).option("maxRecordsPerFile", 0).option("compression", "none")
+            for page_id, url, html, digest, first_id in zip(*(c.to_pylist() for c in part.columns)):
+                frames.append(writer.compress(record(page_id, url, html.encode(), digest, first_id)))
+                size += len(frames[-1])
+                if size >= SECTION_BYTES:
+                    yield section(frames)
+                    frames, size = [], 0
+        if frames:
+            yield section(frames)
+
+    sections = (name_revisits(pages).select("page_id", "url", "html", "digest", "first_id")
+                .mapInArrow(compress, "section binary"))
+    (sections.select(F.col("section").cast("string").alias("value")).write
+     .option("lineSep", SEPARATOR).option("maxRecordsPerFile", SECTIONS_PER_ARCHIVE).option("compression", "none")
      .text(path))
     return path
 
