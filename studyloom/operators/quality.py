@@ -42,15 +42,20 @@ def one_row_per_id(df: DataFrame) -> DataFrame:
 
 
 def clean_sessions(sessions: DataFrame) -> DataFrame:
-    """Sessions with a squished subject and the first broken rule."""
-    df = one_row_per_id(sessions).withColumn("subject", squish_or_empty("subject"))
+    """Sessions, each id once, with a squished subject and the first broken rule."""
+    return judge_sessions(one_row_per_id(sessions))
+
+
+def judge_sessions(sessions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every session row with a squished subject, the first broken rule and the columns ``keep``."""
+    df = sessions.withColumn("subject", squish_or_empty("subject"))
     reason = first_failure([
         ("empty_subject", F.col("subject") == ""),
         ("bad_minutes", F.col("duration_minutes").isNull() | (F.col("duration_minutes") <= 0)),
         ("bad_date", F.col("session_date").isNull()),
     ])
     return df.select("id", "user_id", "subject", "duration_minutes", "session_date",
-                     "created_at", reason.alias("reject_reason"))
+                     "created_at", reason.alias("reject_reason"), *keep)
 
 
 def valid_sessions(sessions: DataFrame) -> DataFrame:
@@ -60,8 +65,11 @@ def valid_sessions(sessions: DataFrame) -> DataFrame:
             .drop("reject_reason"))
 
 
-def clean_items(items: DataFrame) -> DataFrame:
-    """Exams and projects with squished text, lower-cased enums and the first broken rule."""
+def clean_items(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Exams and projects with squished text, lower-cased enums and the first broken rule.
+
+    The columns ``keep`` are passed on as they are.
+    """
     title = squish_or_empty("title")
     subject_name = squish_or_empty("subject_name")
     df = items.select(
@@ -72,7 +80,7 @@ def clean_items(items: DataFrame) -> DataFrame:
         squish_or_empty("exam_type").alias("exam_type"),
         squish_or_empty("chapters").alias("chapters"),
         normalise_token("importance").alias("importance"),
-        "confidence_percent", "due_date", "created_at",
+        "confidence_percent", "due_date", "created_at", *keep,
     )
     conf = F.col("confidence_percent")
     reason = first_failure([
@@ -94,8 +102,11 @@ def valid_items(items: DataFrame) -> DataFrame:
             .drop("reject_reason"))
 
 
-def clean_subjects(subjects: DataFrame) -> DataFrame:
-    """Subjects with squished names, lower-cased priority and the first broken rule."""
+def clean_subjects(subjects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Subjects with squished names, lower-cased priority and the first broken rule.
+
+    The columns ``keep`` are passed on as they are.
+    """
     df = subjects.select(
         "id", "user_id",
         squish_or_empty("name").alias("name"),
@@ -103,7 +114,7 @@ def clean_subjects(subjects: DataFrame) -> DataFrame:
         "confidence_percent",
         F.coalesce("weekly_goal_minutes", F.lit(0)).alias("weekly_goal_minutes"),
         squish_or_empty("notes").alias("notes"),
-        "created_at",
+        "created_at", *keep,
     )
     conf = F.col("confidence_percent")
     reason = first_failure([

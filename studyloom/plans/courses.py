@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from .. import DEFAULT_CUTOFF
 from ..operators import features as feat
-from ..operators import survival
+from ..operators import suggestions, survival
 from ..sources.schemas import COURSE_TABLES
-from ..sources.storage import latest_version, stable_path, version_path, write_snapshot
+from ..sources.storage import latest_version, new_path, stable_path, version_path, write_snapshot
 from ..sources.tables import check_present, fingerprint, read_checked, read_valid, required_present
 
 
@@ -163,3 +163,13 @@ def withdrawal_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     t = course_tables(spark, data_dir)
     labels = feat.enrolment_labels(t["student_info"], t["student_registration"], t["courses"])
     return survival.withdrawal_survival(labels, t["student_vle"])
+
+
+def site_suggestions(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF, n: int = 5) -> DataFrame:
+    """Sites for each enrolment to open next, learned from the clicks up to the cutoff."""
+    t = read_valid(spark, data_dir, ["student_vle", "vle"])
+    run = new_path(spark, "suggestions")
+    opened = write_snapshot(suggestions.opened_sites(t["student_vle"].where(F.col("date") <= cutoff), t["vle"]),
+                            f"{run}/opened")
+    shares = write_snapshot(suggestions.shared_use(opened), f"{run}/shares")
+    return suggestions.suggest_sites(opened, shares, t["vle"], n)

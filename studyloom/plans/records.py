@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import activity, maintenance, quality, scans
+from ..operators import activity, maintenance, merging, quality, scans
 from ..sources.schemas import LEARNER_TABLES
 from ..sources.storage import new_path, write_snapshot
 from ..sources.tables import read_table, read_tables
@@ -134,3 +134,31 @@ def refresh_activity(spark: SparkSession, sessions: DataFrame, edits: DataFrame,
     refreshed = write_snapshot(activity.refresh_daily_minutes(totals, after, touched),
                                new_path(spark, "tables", "daily_subject_minutes"))
     return activity.totals_before_and_after(totals, refreshed)
+
+
+def merge_subject_tables(spark: SparkSession, subjects: DataFrame, sessions: DataFrame,
+                         items: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Merge subjects that differ only in case or white space, and rename their sessions and items.
+
+    Returns a row for each resulting subject, and the new snapshots of the three
+    tables. Merging these again changes nothing.
+    """
+    run = new_path(spark, "tables", "merged_subjects")
+    stored = lambda df: df.withColumn("row", F.struct("*"))
+    merged = write_snapshot(merging.merged_subjects(quality.valid_subjects(subjects)), f"{run}/names")
+    tables = {
+        "study_subjects": merging.replace_subjects(
+            quality.clean_subjects(stored(subjects), keep=("row",)), merged),
+        "study_sessions": merging.rename_subjects(
+            quality.judge_sessions(stored(sessions), keep=("row",)), merged, "subject"),
+        "academic_items": merging.rename_subjects(
+            quality.clean_items(stored(items), keep=("row",)), merged, "subject_name"),
+    }
+    tables = {name: write_snapshot(table, f"{run}/{name}") for name, table in tables.items()}
+    return merging.count_renamed(merged, quality.valid_sessions(sessions), quality.valid_items(items)), tables
+
+
+def subject_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every learner's subjects after merging those spelt alike, with what was renamed."""
+    t = read_tables(spark, data_dir, ["study_subjects", "study_sessions", "academic_items"])
+    return merge_subject_tables(spark, t["study_subjects"], t["study_sessions"], t["academic_items"])[0]
