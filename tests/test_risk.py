@@ -81,3 +81,12 @@ def test_upserted_profiles_keep_latest_batch(spark, sf001):
     keys = ["code_module", "code_presentation", "id_student"]
     assert table.groupBy(*keys).count().where("count > 1").count() == 0
     assert {r.batch_cutoff for r in table.select("batch_cutoff").distinct().collect()} <= {30, 60}
+
+
+def test_node_statistics_leave_room_for_other_tasks(spark):
+    """An executor with four cores holds them four times while the forest is trained."""
+    numeric = spark.createDataFrame([("x", 0.0, 0.0, 1.0)], "feature string, median double, mean double, scale double")
+    modes = spark.createDataFrame([("c", "a", 1, True)], "feature string, value string, rows long, is_mode boolean")
+    forest = risk.risk_pipeline(numeric, modes, ["x"], ["c"]).getStages()[-1]
+    assert forest.getMaxMemoryInMB() <= 256
+    assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (320, 14, 8)
