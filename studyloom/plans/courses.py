@@ -171,5 +171,5 @@ def site_suggestions(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_C
     run = new_path(spark, "suggestions")
     opened = write_snapshot(suggestions.opened_sites(t["student_vle"].where(F.col("date") <= cutoff), t["vle"]),
                             f"{run}/opened")
-    shares = write_snapshot(suggestions.shared_use(opened), f"{run}/shares")
-    return suggestions.suggest_sites(opened, shares, t["vle"], n)
+    shared = write_snapshot(suggestions.shared_use(opened), f"{run}/shared")
+    return suggestions.suggest_sites(opened, shared, t["vle"], n)

@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from studyloom.operators import quality
+from studyloom.operators import quality, suggestions
 from studyloom.plans import courses, records
 from studyloom.sources.tables import read_tables, read_valid
 
@@ -80,3 +80,20 @@ def test_suggested_sites_equal_a_plain_search(spark, odd):
         hits += len(later[a, b, student] & set(best))
         popular_hits += len(later[a, b, student] & set(popular))
     assert found.keys() <= opened.keys() and hits >= 0.9 * popular_hits > 0
+
+
+def test_shared_use_sends_a_row_per_pair_of_sites_not_per_enrolment(spark, monkeypatch):
+    monkeypatch.setattr(suggestions, "PART_ROWS", 2_000)
+    monkeypatch.setattr(suggestions, "BLOCK", 100)
+    # made-up run of 1,000 enrolments: all open site 0, every second one site 1, every third one site 2, and so on
+    opened = spark.range(1000).selectExpr(
+        "'AAA' as code_module", "'2014J' as code_presentation", "id as id_student",
+        "explode(filter(sequence(0L, 9L), s -> id % (s + 1) = 0)) as id_site")
+    vle = opened.select("code_module", "code_presentation", "id_site").distinct().withColumn("activity_type", F.lit("quiz"))
+    shared = suggestions.shared_use(opened)
+    counts = {(r.given, r.id_site): r.both for r in shared.collect()}
+    assert counts[1, 2] == counts[2, 1] == 167 and counts[suggestions.ANY_SITE, 3] == counts[3, 3] == 250
+    found = suggestions.suggest_sites(opened, shared, vle, 3)
+    assert found.where("id_student = 1").orderBy("rank").select("id_site").collect() == [(1,), (2,), (3,)]
+    unopened = [sum(i % (site + 1) > 0 for site in range(10)) for i in range(1000)]
+    assert found.count() == sum(min(3, n) for n in unopened)
