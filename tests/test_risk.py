@@ -1,6 +1,9 @@
 """Risk model laws: hold-out by student, quality, banding, reload, metrics from counts."""
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from studyloom.operators import profiles, risk
@@ -90,3 +93,23 @@ def test_node_statistics_leave_room_for_other_tasks(spark):
     forest = risk.risk_pipeline(numeric, modes, ["x"], ["c"]).getStages()[-1]
     assert forest.getMaxMemoryInMB() <= 256
     assert (forest.getNumTrees(), forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (320, 14, 8)
+
+
+def test_forest_grown_in_parts_is_one_forest(spark, tmp_path, monkeypatch):
+    """Its parts hold different trees, and it scores alike after it was saved."""
+    rows = spark.range(600).select((F.col("id") % 3 == 0).cast("int").alias("at_risk"), F.lit(1.0).alias("_weight"),
+                                   array_to_vector(F.array(F.col("id") % 3 + F.rand(1), F.rand(2), F.rand(3))).alias("features"))
+    forest = RandomForestClassifier(labelCol="at_risk", weightCol="_weight", numTrees=7, maxDepth=4, seed=5)
+    monkeypatch.setattr(risk, "PART_TREES", 3)
+    monkeypatch.setattr(risk, "ROW_TREES", 1000)
+    fitted = []
+    fit = RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, *a: fitted.append(fit(self, *a)) or fitted[-1])
+    whole = risk.fit_forest(forest, rows)
+    assert [part.getNumTrees for part in fitted] == [3, 3, 1] and whole.getNumTrees == 7
+    assert len({tree.toDebugString.partition("\n")[2] for tree in whole.trees}) > 3
+    PipelineModel([whole]).save(f"{tmp_path}/forest")
+    again = PipelineModel.load(f"{tmp_path}/forest")
+    p = lambda model: [r[0][1] for r in model.transform(rows).select("probability").collect()]
+    mean = [sum(n * x for n, x in zip((3, 3, 1), each)) / 7 for each in zip(*map(p, fitted))]
+    assert p(whole) == pytest.approx(mean) and p(again) == p(whole)
