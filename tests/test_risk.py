@@ -113,3 +113,12 @@ def test_forest_grown_in_parts_is_one_forest(spark, tmp_path, monkeypatch):
     p = lambda model: [r[0][1] for r in model.transform(rows).select("probability").collect()]
     mean = [sum(n * x for n, x in zip((3, 3, 1), each)) / 7 for each in zip(*map(p, fitted))]
     assert p(whole) == pytest.approx(mean) and p(again) == p(whole)
+
+
+def test_held_out_scores_are_read_back_without_the_model(spark, odd, monkeypatch):
+    seen = []
+    evaluate = risk_jobs._evaluate
+    monkeypatch.setattr(risk_jobs, "_evaluate", lambda *a: seen.append(a[2]) or evaluate(*a))
+    meta = risk_jobs.train_and_save(spark, odd, trees=5, depth=3)[1]
+    assert "UDF" not in seen[0]._jdf.queryExecution().logical().toString()
+    assert seen[0].count() == meta["test_rows"] > 0
