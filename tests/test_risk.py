@@ -1,12 +1,15 @@
 """Risk model laws: hold-out by student, quality, banding, reload, metrics from counts."""
 
+from types import SimpleNamespace
+from weakref import WeakSet
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from studyloom.operators import profiles, risk
+from studyloom.operators import attribution, profiles, risk
 from studyloom.plans import courses
 from studyloom.plans import risk as risk_jobs
 
@@ -122,3 +125,26 @@ def test_held_out_scores_are_read_back_without_the_model(spark, odd, monkeypatch
     meta = risk_jobs.train_and_save(spark, odd, trees=5, depth=3)[1]
     assert "UDF" not in seen[0]._jdf.queryExecution().logical().toString()
     assert seen[0].count() == meta["test_rows"] > 0
+
+
+def test_rows_of_one_tree_are_held_at_a_time():
+    live, peak = WeakSet(), []
+
+    class Nodes:
+        select = orderBy = lambda self, *columns: self
+
+        def toLocalIterator(self):
+            for tree in range(20):
+                for node, (left, right) in enumerate([(1, 2), (-1, -1), (-1, -1)]):
+                    split = SimpleNamespace(featureIndex=0, numCategories=-1, leftCategoriesOrThreshold=[0.5])
+                    row = SimpleNamespace(treeID=tree, id=node, leftChild=left, rightChild=right, split=split,
+                                          impurityStats=[1.0, float(tree)])
+                    mark = row.mark = type("Mark", (), {})()
+                    live.add(mark)
+                    del mark
+                    peak.append(len(live))
+                    yield row
+
+    trees = attribution.read_trees(Nodes(), [0])
+    assert [tree.risk[0] for tree in trees] == [tree / (tree + 1) for tree in range(20)]
+    assert max(peak) <= 8
