@@ -5,7 +5,8 @@ it never reach a feature. Fact tables are filtered before any join or
 aggregation, so the filter reaches the Parquet scan. Reference tables
 (assessments, sites, courses) are broadcast behind a size check. Click
 features are computed in two aggregation levels -- per enrolment and day, then
-per enrolment -- so the shuffles move partial sums, never raw click rows.
+per enrolment -- and clicks per activity type in one, so the shuffles move
+partial sums, never raw click rows.
 """
 
 from __future__ import annotations
@@ -146,14 +147,9 @@ def click_facts(student_vle: DataFrame, vle: DataFrame, cutoff: int = 60) -> Dat
             .select(*ENROLMENT_KEYS, "id_site", "date", "sum_click", "activity_type"))
 
 
-def _daily(facts: DataFrame, types: list[str] | None) -> DataFrame:
-    """Level 1: clicks per enrolment and day, overall and per activity type."""
-    aggs = [F.sum("sum_click").cast("long").alias("day_clicks")]
-    if types is not None:
-        aggs.append(F.count(F.col("activity_type")).alias("known_rows"))
-        aggs += [F.sum(F.when(F.col("activity_type") == t, F.col("sum_click")))
-                 .cast("long").alias(activity_column(t)) for t in types]
-    return facts.groupBy(*ENROLMENT_KEYS, "date").agg(*aggs)
+def daily_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks per enrolment and day."""
+    return clicks.groupBy(*ENROLMENT_KEYS, "date").agg(F.sum("sum_click").cast("long").alias("day_clicks"))
 
 
 def _window_sums(cutoff: int) -> list[Column]:
@@ -184,36 +180,39 @@ def click_features_from_daily(daily: DataFrame, cutoff: int = 60) -> DataFrame:
 
 
 def click_windows(student_vle: DataFrame, cutoff: int = 60) -> DataFrame:
-    daily = _daily(student_vle.where(F.col("date") <= cutoff), None)
+    daily = daily_clicks(student_vle.where(F.col("date") <= cutoff))
     return daily.groupBy(*ENROLMENT_KEYS).agg(*_window_sums(cutoff))
 
 
 def daily_engagement(student_vle: DataFrame, cutoff: int = 60) -> DataFrame:
-    daily = _daily(student_vle.where(F.col("date") <= cutoff), None)
+    daily = daily_clicks(student_vle.where(F.col("date") <= cutoff))
     return daily.groupBy(*ENROLMENT_KEYS).agg(*_engagement())
 
 
-def activity_pivot(facts: DataFrame, types: list[str]) -> DataFrame:
+def activity_pivot(facts: DataFrame, types: list[str], by=tuple(ENROLMENT_KEYS)) -> DataFrame:
     """Clicks per activity type, one column per type (known sites only)."""
     known = facts.where(F.col("activity_type").isNotNull())
-    return (known.groupBy(*ENROLMENT_KEYS).agg(
+    return (known.groupBy(*by).agg(
         *[F.coalesce(F.sum(F.when(F.col("activity_type") == t, F.col("sum_click"))), F.lit(0))
           .cast("long").alias(activity_column(t)) for t in types]))
 
 
-def click_features(facts: DataFrame, types: list[str], cutoff: int = 60) -> DataFrame:
-    """All click features of an enrolment in one two-level aggregation.
+def click_totals(facts: DataFrame, types: list[str], cutoffs) -> tuple[DataFrame, DataFrame]:
+    """Clicks per day, and per activity type, from which ``click_features`` sums up any of the cutoffs.
 
-    Window sums, daily engagement and the per-type pivot come out of the same
-    per-(enrolment, day) partial sums. ``known_rows`` says whether any click
-    of the enrolment hit a known site (the pivot covers only those).
+    An enrolment has many days, so only one number is kept for each. The many columns
+    of the types have a row per enrolment and cutoff: the first that counts the clicks.
     """
-    daily = _daily(facts, types)
-    type_cols = [activity_column(t) for t in types]
-    return daily.groupBy(*ENROLMENT_KEYS).agg(
-        *_window_sums(cutoff), *_engagement(),
-        F.sum("known_rows").alias("known_rows"),
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in type_cols])
+    first = F.coalesce(*[F.when(F.col("date") <= c, F.lit(int(c))) for c in sorted(cutoffs)])
+    return daily_clicks(facts), activity_pivot(facts.withColumn("date", first), types, [*ENROLMENT_KEYS, "date"])
+
+
+def click_features(daily: DataFrame, by_type: DataFrame, types: list[str], cutoff: int = 60) -> DataFrame:
+    """All click features of an enrolment at a cutoff, from the two tables of ``click_totals``."""
+    counted = F.col("date") <= cutoff
+    pivot = by_type.where(counted).groupBy(*ENROLMENT_KEYS).agg(
+        *[F.sum(activity_column(t)).alias(activity_column(t)) for t in types])
+    return click_features_from_daily(daily.where(counted), cutoff).join(pivot, ENROLMENT_KEYS, "left")
 
 
 # ---------------------------------------------------------------------------
@@ -262,16 +261,16 @@ CATEGORICAL_FEATURES = ["code_module", "code_presentation", "gender", "region",
 
 
 def training_frame(labels: DataFrame, facts: DataFrame, assessments: DataFrame,
-                   clicks: DataFrame, types: list[str], cutoff: int = 60) -> DataFrame:
+                   clicks: tuple[DataFrame, DataFrame], types: list[str], cutoff: int = 60) -> DataFrame:
     """Every feature left-joined to the labelled enrolments, with zero fills.
 
-    All sides are keyed by enrolment, so the left joins share one hash
-    partitioning of the enrolment key.
+    ``clicks`` are the tables of ``click_totals``. All sides are keyed by enrolment,
+    so the left joins share one hash partitioning of the enrolment key.
     """
     feats = assessment_features(facts)
     completion = assessment_completion(feats, assessments, cutoff).drop("assessment_submissions")
     type_cols = [activity_column(t) for t in types]
-    vle = click_features(clicks, types, cutoff).select(*ENROLMENT_KEYS, *CLICK_COLUMNS, *type_cols)
+    vle = click_features(*clicks, types, cutoff).select(*ENROLMENT_KEYS, *CLICK_COLUMNS, *type_cols)
     frame = (labels.join(feats, ENROLMENT_KEYS, "left")
              .join(completion, ENROLMENT_KEYS, "left")
              .join(vle, ENROLMENT_KEYS, "left"))

@@ -88,16 +88,20 @@ def activity_pivot(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUT
     return feat.activity_pivot(feat.click_facts(t["student_vle"], t["vle"], cutoff), types)
 
 
-def build_training_frame(spark: SparkSession, data_dir: str,
-                         cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
-    """The feature table as a plan (not yet written)."""
+def _click_totals(tables: dict[str, DataFrame], cutoffs) -> tuple[DataFrame, DataFrame]:
+    clicks = feat.click_facts(tables["student_vle"], tables["vle"], max(cutoffs))
+    return feat.click_totals(clicks, feat.activity_types(tables["vle"]), cutoffs)
+
+
+def build_training_frame(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
+                         clicks: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The feature table as a plan (not yet written); ``clicks`` are stored click totals, if there are any."""
     t = course_tables(spark, data_dir)
     types = feat.activity_types(t["vle"])
     labels = feat.enrolment_labels(t["student_info"], t["student_registration"], t["courses"],
                                    cutoff)
     facts = feat.submission_facts(t["student_assessment"], t["assessments"], cutoff)
-    clicks = feat.click_facts(t["student_vle"], t["vle"], cutoff)
-    return feat.training_frame(labels, facts, t["assessments"], clicks, types, cutoff)
+    return feat.training_frame(labels, facts, t["assessments"], clicks or _click_totals(t, [cutoff]), types, cutoff)
 
 
 def _frame_root(spark: SparkSession, data_dir: str, cutoff: int) -> str:
@@ -124,6 +128,17 @@ def feature_table(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTO
     return risk_training_frame(spark, data_dir, cutoff)
 
 
+def store_feature_tables(spark: SparkSession, data_dir: str, cutoffs) -> None:
+    """Store the feature table of each cutoff that has none, reading the clicks once for all of them."""
+    missing = [c for c in dict.fromkeys(cutoffs) if not latest_version(spark, _frame_root(spark, data_dir, c))]
+    if len(missing) > 1:
+        clicks = tuple(write_snapshot(totals, new_path(spark, "features", "click_totals"))
+                       for totals in _click_totals(course_tables(spark, data_dir), missing))
+        for cutoff in missing:
+            write_snapshot(build_training_frame(spark, data_dir, cutoff, clicks),
+                           version_path(_frame_root(spark, data_dir, cutoff)))
+
+
 def approx_feature_medians(spark: SparkSession, data_dir: str,
                            cutoff: int = DEFAULT_CUTOFF, accuracy: int = 2_000) -> DataFrame:
     """Approximate medians of every numeric feature in one pass over the feature table.

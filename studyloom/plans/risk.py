@@ -23,7 +23,7 @@ from ..sources.storage import (
     version_path,
     write_snapshot,
 )
-from .courses import feature_table
+from .courses import feature_table, store_feature_tables
 
 MODEL_NAME = "academic_risk"
 SEED, TREES, DEPTH, MIN_LEAF = 42, 320, 14, 8
@@ -267,6 +267,7 @@ def risk_profile_refresh(spark: SparkSession, data_dir: str, cutoff: int = DEFAU
 
 def upsert_risk_profiles(spark: SparkSession, data_dir: str, cutoffs=(30, 60)) -> DataFrame:
     """Profile table after refreshing at each cutoff in turn (valid profiles only)."""
+    store_feature_tables(spark, data_dir, cutoffs)
     table = None
     for cutoff in cutoffs:
         checked = write_snapshot(built_profiles(spark, data_dir, cutoff),
@@ -283,6 +284,7 @@ def risk_profile_history(spark: SparkSession, data_dir: str, cutoffs=(30, 60, 90
     aside with their reason and cutoff. A rejected profile leaves the stored
     one as it was.
     """
+    store_feature_tables(spark, data_dir, cutoffs)
     root, run, table = new_path(spark, "tables", PROFILE_TABLE + "_history"), new_path(spark, "staging"), None
     for cutoff in cutoffs:
         checked = write_snapshot(built_profiles(spark, data_dir, cutoff), f"{run}/cutoff={int(cutoff)}")
