@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.storage import _list_dirs, path_exists
+from ..sources.storage import list_dirs, path_exists
 
 MERGE_FROM = 50     # batches
 
@@ -29,7 +29,7 @@ class UpsertSink:
         self.key = list(key)
 
     def _complete(self, spark: SparkSession) -> list[str]:
-        return [p for p in _list_dirs(spark, self.root) if path_exists(spark, f"{p}/_SUCCESS")]
+        return [p for p in list_dirs(spark, self.root) if path_exists(spark, f"{p}/_SUCCESS")]
 
     def parts(self, spark: SparkSession) -> list[tuple[int, str]]:
         """Number and path of the batches that make up the table, the last merged one first."""
